@@ -5,7 +5,7 @@ also holds the cleaning rules that every report shares, so that each rule is
 written once:
 
 - sales lines: one row per (order_number, order_line_item), without NULL
-  order_quantity (copies of a line differ only in ``loaded_at``);
+  order_quantity; of the copies of a line, the one loaded first is kept;
 - catalogue: one row per product_key, the row with the larger product_price
   (a NULL price loses);
 - customers: one row per customer_key, the version with the latest
@@ -157,16 +157,19 @@ class SalesModel:
     def sales(self) -> DataFrame:
         """Clean sales lines: one row per (order_number, order_line_item), no NULL quantity.
 
-        Copies of a line differ only in ``loaded_at``, which reports do not read,
-        so any copy represents the line. The de-duplication is an aggregate with
-        a map-side partial step; unused columns are pruned before the shuffle.
+        Of the copies of a line, the one loaded first (earliest ``loaded_at``)
+        is kept. Each column is taken with ``min_by`` so that the de-duplication
+        is an aggregate with a map-side partial step, and columns a report does
+        not read are pruned before the shuffle.
         """
         if "sales" not in self._cache:
+            first = {c: F.min_by(c, "loaded_at").alias(c)
+                     for c in ("order_date", "product_key", "customer_key", "territory_key",
+                               "order_quantity")}
             lines = (self.raw("order_lines")
                      .where(F.col("order_quantity").isNotNull())
-                     .select("order_number", "order_line_item", "order_date", "product_key",
-                             "customer_key", "territory_key", "order_quantity")
-                     .dropDuplicates(["order_number", "order_line_item"]))
+                     .groupBy("order_number", "order_line_item")
+                     .agg(*first.values()))
             self._cache["sales"] = lines
         return self._cache["sales"]
 
