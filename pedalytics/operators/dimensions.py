@@ -18,12 +18,12 @@ def latest_versions(versions: DataFrame, key: str = "customer_key",
     """One row per key: the version with the latest ``version`` value, columns unchanged.
 
     Versions with an equal key and version value are identical copies, so the
-    choice among them does not matter. A map-side partial aggregate keeps the
-    shuffle to about one row per key and task.
+    choice among them does not matter. Keys are nearly unique, so rows are
+    partitioned by key before the aggregate instead of pre-aggregated map-side.
     """
     cols = [c for c in versions.columns if c != key]
     best = F.max(F.struct(F.col(version).alias("_v"), *[F.col(c) for c in cols])).alias("_b")
-    return (versions.where(F.col(key).isNotNull()).groupBy(key).agg(best)
+    return (versions.where(F.col(key).isNotNull()).repartition(key).groupBy(key).agg(best)
             .select(key, *[F.col(f"_b.{c}").alias(c) for c in cols]))
 
 

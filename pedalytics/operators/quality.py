@@ -47,10 +47,12 @@ def delete_null_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def duplicate_row_audit(order_lines: DataFrame) -> DataFrame:
     """Row count, distinct-row count (NULLs equal), distinct-line count and dated rows.
 
-    One shuffle groups identical rows; the line count then re-groups the much
-    smaller set of distinct rows, not the raw feed.
+    Rows are hash-partitioned by line key, so identical rows meet in one task
+    and both the distinct rows and the distinct lines are counted after that
+    single exchange.
     """
-    distinct = (order_lines.groupBy(*order_lines.columns)
+    distinct = (order_lines.repartition("order_number", "order_line_item")
+                .groupBy(*order_lines.columns)
                 .agg(F.count(F.lit(1)).alias("_n")))
     rows = distinct.agg(F.sum("_n").cast("bigint").alias("total_rows"),
                         F.count(F.lit(1)).alias("distinct_rows"),
@@ -90,7 +92,7 @@ def table_inspection_audit(m: SalesModel) -> DataFrame:
     customers = m.raw("customer_lookup")
     products = m.raw("product_lookup")
     sales = m.raw("order_lines")
-    distinct = sales.groupBy(*sales.columns).agg(
+    distinct = sales.repartition("order_number", "order_line_item").groupBy(*sales.columns).agg(
         F.count(F.lit(1)).alias("_n"),
         F.max(_any_null(SALES_AUDIT_COLUMNS).cast("int")).alias("_null"),
         F.max(F.col("order_quantity").isNull().cast("int")).alias("_noqty"))

@@ -41,6 +41,7 @@ def clean_order_lines(order_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
                                                         "loaded_at")]
     earliest = F.min(F.struct("loaded_at", *others)).alias("_r")
     clean = (order_lines.where(has_qty)
+             .repartition("order_number", "order_line_item")
              .groupBy("order_number", "order_line_item").agg(earliest)
              .select("order_number", "_r.order_date", "_r.stock_date", "order_line_item",
                      "_r.product_key", "_r.customer_key", "_r.territory_key",

@@ -158,9 +158,12 @@ class SalesModel:
         """Clean sales lines: one row per (order_number, order_line_item), no NULL quantity.
 
         Of the copies of a line, the one loaded first (earliest ``loaded_at``)
-        is kept. Each column is taken with ``min_by`` so that the de-duplication
-        is an aggregate with a map-side partial step, and columns a report does
-        not read are pruned before the shuffle.
+        is kept; each column is taken with ``min_by``, so columns a report does
+        not read are pruned before the shuffle. Line keys are nearly unique (a
+        few percent of rows are copies), so a map-side partial aggregate would
+        build a hash map as large as its input and save almost no shuffle; the
+        rows are hash-partitioned by the key first and de-duplicated after the
+        exchange, in parallel.
         """
         if "sales" not in self._cache:
             first = {c: F.min_by(c, "loaded_at").alias(c)
@@ -168,6 +171,7 @@ class SalesModel:
                                "order_quantity")}
             lines = (self.raw("order_lines")
                      .where(F.col("order_quantity").isNotNull())
+                     .repartition("order_number", "order_line_item")
                      .groupBy("order_number", "order_line_item")
                      .agg(*first.values()))
             self._cache["sales"] = lines
@@ -208,11 +212,16 @@ class SalesModel:
 
     @property
     def customers(self) -> DataFrame:
-        """One row per customer_key with the annual income of its latest version."""
+        """One row per customer_key with the annual income of its latest version.
+
+        Keys are nearly unique, so rows are partitioned by key before the
+        aggregate rather than pre-aggregated map-side.
+        """
         if "customers" not in self._cache:
             self._cache["customers"] = (
                 self.raw("customer_lookup")
                 .where(F.col("customer_key").isNotNull())
+                .repartition("customer_key")
                 .groupBy("customer_key")
                 .agg(F.max_by("annual_income", "updated_at").alias("annual_income")))
         return self._cache["customers"]
