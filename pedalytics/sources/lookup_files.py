@@ -53,5 +53,9 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
     Malformed rows raise an error instead of turning into NULLs.
     """
     options = dict(CSV_OPTIONS, dateFormat=date_format, mode="FAILFAST")
+    # On read, an unquoted empty field is NULL and a quoted one ("") an empty
+    # string; the line separator is recognised either way.
     options.pop("lineSep")
+    options.pop("emptyValue")
+    options["nullValue"] = "\u0000"
     return spark.read.schema(schema).options(**options).csv(path)

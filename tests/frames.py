@@ -63,3 +63,13 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str) -> int:
     for a, b in zip(got, want):
         assert a == b, f"row differs:\n spark {a}\n sql   {b}"
     return len(got)
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The text ``DataFrame.explain`` prints."""
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()
