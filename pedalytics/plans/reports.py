@@ -91,6 +91,11 @@ def monthly_revenue_forecast(spark: SparkSession, tables_dir: str, horizon: int
     return forecast.monthly_revenue_forecast(load_model(spark, tables_dir), horizon)
 
 
+def category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, units, revenue and markup per product category, unsold categories included."""
+    return products.category_summary(load_model(spark, tables_dir))
+
+
 # Customers ----------------------------------------------------------------------------------
 def income_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Highest and lowest annual income among customers."""
