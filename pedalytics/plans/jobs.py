@@ -2,9 +2,12 @@
 
 Every job takes the folder of raw tables and, optionally, a root folder for its
 output; by default output goes under the session's shared folder
-(``spark.checkpoint.dir``). Jobs write with mode "overwrite", so a rerun
-replaces its output instead of appending, and each returns its table read back
-from storage, which also cuts the lineage of later work.
+(``spark.checkpoint.dir``), in a folder of its own per raw-table folder. Jobs
+write with mode "overwrite", so a rerun replaces its output instead of
+appending, and each returns its table read back from storage, which also cuts
+the lineage of later work. The two merge jobs (customer dimension and history)
+merge into their own previous output for the same feed, so a replay of the
+feed changes nothing.
 """
 
 from __future__ import annotations
@@ -69,8 +72,8 @@ def run_order_lines_ingest(spark: SparkSession, tables_dir: str, out_root: str |
     clean, quarantine = clean_order_lines(raw)
     clean = clean.withColumns({"order_year": F.year("order_date"),
                                "order_month": F.month("order_date")})
-    clean_path = table_path(spark, "sales_clean", out_root)
-    quarantine_path = table_path(spark, "sales_quarantine", out_root)
+    clean_path = table_path(spark, "sales_clean", out_root, tables_dir)
+    quarantine_path = table_path(spark, "sales_quarantine", out_root, tables_dir)
     stored = materialize_table(clean, clean_path, ["order_year", "order_month"])
     stored_q = materialize_table(quarantine, quarantine_path)
     counts = raw.agg(F.count(F.lit(1)).alias("rows_read"),
@@ -80,7 +83,7 @@ def run_order_lines_ingest(spark: SparkSession, tables_dir: str, out_root: str |
                            (F.col("rows_read") - kept - F.col("rows_quarantined"))
                            .alias("rows_dropped_as_copies"))
     report = materialize_table(report.coalesce(1),
-                               table_path(spark, "sales_ingest_report", out_root))
+                               table_path(spark, "sales_ingest_report", out_root, tables_dir))
     return IngestResult(stored.select(*ORDER_LINE_COLUMNS), stored_q, report)
 
 
@@ -99,7 +102,8 @@ def ingest_return_lines(spark: SparkSession, tables_dir: str, out_root: str | No
     """
     m = load_model(spark, tables_dir)
     df = m.raw("return_lines").withColumn("return_year", F.year("return_date"))
-    stored = materialize_table(df, table_path(spark, "returns", out_root), ["return_year"])
+    stored = materialize_table(df, table_path(spark, "returns", out_root, tables_dir),
+                               ["return_year"])
     return stored.select("return_date", "territory_key", "product_key", "return_quantity",
                          F.col("return_year").cast("int").alias("return_year"))
 
@@ -110,7 +114,8 @@ def build_enriched_sales_table(spark: SparkSession, tables_dir: str,
     partitioned by order year."""
     m = load_model(spark, tables_dir)
     df = marts.enriched_sales(m).withColumn("order_year", F.year("order_date"))
-    stored = materialize_table(df, table_path(spark, "enriched_sales", out_root), ["order_year"])
+    stored = materialize_table(df, table_path(spark, "enriched_sales", out_root, tables_dir),
+                               ["order_year"])
     return stored.drop("order_year")
 
 
@@ -119,7 +124,7 @@ def build_category_summary_table(spark: SparkSession, tables_dir: str,
     """Materialise the per-category KPI summary, unsold categories included."""
     m = load_model(spark, tables_dir)
     return materialize_table(products.category_summary(m),
-                             table_path(spark, "category_summary", out_root))
+                             table_path(spark, "category_summary", out_root, tables_dir))
 
 
 def build_customer_value_table(spark: SparkSession, tables_dir: str,
@@ -128,7 +133,7 @@ def build_customer_value_table(spark: SparkSession, tables_dir: str,
     """Materialise every customer with income band, line count and primary revenue."""
     m = load_model(spark, tables_dir)
     return materialize_table(marts.customer_value(m, income_cuts),
-                             table_path(spark, "customer_value", out_root))
+                             table_path(spark, "customer_value", out_root, tables_dir))
 
 
 def bucketed_sales_layout(spark: SparkSession, tables_dir: str, buckets: int = 64,
@@ -139,7 +144,7 @@ def bucketed_sales_layout(spark: SparkSession, tables_dir: str, buckets: int = 6
     m = load_model(spark, tables_dir)
     clean, _ = clean_order_lines(m.raw("order_lines"))
     return write_bucketed(clean, table_name, "product_key", buckets,
-                          table_path(spark, table_name, out_root))
+                          table_path(spark, table_name, out_root, tables_dir))
 
 
 def run_table_inspection(spark: SparkSession, tables_dir: str, out_root: str | None = None
@@ -152,8 +157,9 @@ def run_table_inspection(spark: SparkSession, tables_dir: str, out_root: str | N
     m = load_model(spark, tables_dir)
     customers = quality.drop_columns(m.raw("customer_lookup"), quality.UNUSED_CUSTOMER_COLUMNS)
     sales = quality.delete_null_rows(m.raw("order_lines"), ["order_quantity"])
-    stored_c = materialize_table(customers, table_path(spark, "customers_inspected", out_root))
-    stored_s = materialize_table(sales, table_path(spark, "sales_inspected", out_root))
+    stored_c = materialize_table(customers,
+                                 table_path(spark, "customers_inspected", out_root, tables_dir))
+    stored_s = materialize_table(sales, table_path(spark, "sales_inspected", out_root, tables_dir))
     return quality.table_inspection_audit(m), stored_c, stored_s
 
 
@@ -176,8 +182,8 @@ def load_lookup_files(spark: SparkSession, tables_dir: str, out_root: str | None
         path = os.path.join(tables_dir, f"{name}.parquet")
         if not fits_broadcast(m.raw(name), path, m.broadcast_max_rows):
             raise ValueError(f"{name} is too large to exchange as one text file")
-    cat_path = table_path(spark, "category_lookup_csv", out_root)
-    sub_path = table_path(spark, "subcategory_lookup_csv", out_root)
+    cat_path = table_path(spark, "category_lookup_csv", out_root, tables_dir)
+    sub_path = table_path(spark, "subcategory_lookup_csv", out_root, tables_dir)
     lookup_files.write_csv_table(m.raw("category_lookup"), cat_path)
     lookup_files.write_csv_table(m.raw("subcategory_lookup"), sub_path)
     cats = register_view(
@@ -231,7 +237,7 @@ def customer_dimension_upsert(spark: SparkSession, tables_dir: str, out_root: st
     """Merge the customer lookup feed into the customer dimension (latest version per key)."""
     m = load_model(spark, tables_dir)
     return upsert_customer_batches(spark, [m.raw("customer_lookup")],
-                                   table_path(spark, "customer_dimension", out_root))
+                                   table_path(spark, "customer_dimension", out_root, tables_dir))
 
 
 def merge_customer_history_batches(spark: SparkSession, batches: Sequence[DataFrame], root: str
@@ -248,8 +254,8 @@ def customer_dimension_history(spark: SparkSession, tables_dir: str,
     """Merge the customer lookup feed into the customer history (one row per version
     with its validity interval)."""
     m = load_model(spark, tables_dir)
-    return merge_customer_history_batches(spark, [m.raw("customer_lookup")],
-                                          table_path(spark, "customer_history", out_root))
+    root = table_path(spark, "customer_history", out_root, tables_dir)
+    return merge_customer_history_batches(spark, [m.raw("customer_lookup")], root)
 
 
 def model_from(spark: SparkSession, tables_dir: str) -> SalesModel:

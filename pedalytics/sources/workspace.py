@@ -9,7 +9,9 @@ directory.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -33,8 +35,29 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
-def table_path(spark: SparkSession, name: str, root: str | None = None) -> str:
-    """Location of a written table: ``<root or shared folder>/pedalytics/<name>``."""
+def feed_id(source: str) -> str:
+    """A short, stable folder name for the raw-table folder ``source``.
+
+    Tables derived from different feeds land in different folders, so a job
+    that merges into its previous output (the customer dimension and history)
+    only ever merges versions of its own feed.
+    """
+    norm = source.rstrip("/")
+    if "://" not in norm:
+        norm = os.path.abspath(norm)
+    label = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(norm))[:40] or "feed"
+    return f"{label}-{hashlib.sha1(norm.encode()).hexdigest()[:10]}"
+
+
+def table_path(spark: SparkSession, name: str, root: str | None = None,
+               source: str | None = None) -> str:
+    """Location of a written table: ``<root or shared folder>/pedalytics[/<feed>]/<name>``.
+
+    With ``source`` (the folder of raw tables the job reads), the table is kept
+    in a folder of its own for that feed; see :func:`feed_id`.
+    """
     base = root if root is not None else shared_dir(spark)
-    return os.path.join(base, WORK_SUBDIR, name) if "://" not in base else \
-        f"{base.rstrip('/')}/{WORK_SUBDIR}/{name}"
+    parts = [WORK_SUBDIR] + ([feed_id(source)] if source is not None else []) + [name]
+    if "://" in base:
+        return "/".join([base.rstrip("/")] + parts)
+    return os.path.join(base, *parts)
