@@ -46,10 +46,14 @@ def _row(name: str, **values) -> tuple:
     return tuple(values.get(f.name) for f in SCHEMAS[name].fields)
 
 
-def tables(extra_sales=()) -> dict[str, list[tuple]]:
-    """Rows of every table, in the declared column order; ``extra_sales`` adds lines."""
+def tables(extra_sales=(), sales_lines=SALES) -> dict[str, list[tuple]]:
+    """Rows of every table, in the declared column order.
+
+    ``sales_lines`` replaces the standard sales lines and ``extra_sales`` adds lines.
+    """
     sales = []
-    for i, (day, prod, cust, terr, item, qty) in enumerate(list(SALES) + list(extra_sales)):
+    for i, (day, prod, cust, terr, item, qty) in enumerate(list(sales_lines) +
+                                                           list(extra_sales)):
         order = _d(day) if day else None
         loaded = dt.datetime.combine(order or dt.date(2022, 7, 1), dt.time(12)) + \
             dt.timedelta(days=1)
@@ -79,9 +83,9 @@ def tables(extra_sales=()) -> dict[str, list[tuple]]:
     }
 
 
-def write_tables(spark: SparkSession, folder: str, extra_sales=()) -> str:
+def write_tables(spark: SparkSession, folder: str, extra_sales=(), sales_lines=SALES) -> str:
     """Write the dataset as one Parquet file per table under ``folder``."""
-    for name, rows in tables(extra_sales).items():
+    for name, rows in tables(extra_sales, sales_lines).items():
         (spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1)
          .write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet")))
     return folder
