@@ -12,13 +12,15 @@ from pedalytics.operators import dimensions
 from pedalytics.plans import jobs
 from pedalytics.sources import lookup_files
 from pedalytics.sources.tables import CUSTOMER_LOOKUP, load_model
+from pedalytics.sources.workspace import table_path
 from tests.frames import data_dir, normalise, plan_text
 
 
 def test_lookup_files_in_exchange_format(spark, out_root):
     out = jobs.load_lookup_files(spark, data_dir("odd"), out_root)
     assert out.count() == 37
-    (path,) = glob.glob(os.path.join(out_root, "pedalytics", "category_lookup_csv", "*.csv"))
+    folder = table_path(spark, "category_lookup_csv", out_root, data_dir("odd"))
+    (path,) = glob.glob(os.path.join(folder, "*.csv"))
     raw = open(path, "rb").read()
     assert raw.startswith(b"category_key,category_name\r\n")
     assert not raw.startswith(b"\xef\xbb\xbf")
@@ -48,8 +50,8 @@ def test_ingest_report_and_rerun_replaces(spark, out_root):
     (r,) = again.report.collect()
     assert r["rows_read"] == r["rows_kept"] + r["rows_quarantined"] + r["rows_dropped_as_copies"]
     assert r["rows_kept"] == n and r["rows_quarantined"] == again.quarantine.count() > 0
-    parts = glob.glob(os.path.join(out_root, "pedalytics", "sales_clean", "order_year=*",
-                                   "order_month=*"))
+    parts = glob.glob(os.path.join(table_path(spark, "sales_clean", out_root, tables),
+                                   "order_year=*", "order_month=*"))
     assert len(parts) >= 30
 
 
@@ -104,3 +106,14 @@ def test_bucketed_layout_avoids_shuffle(spark, out_root):
     plan = plan_text(df.groupBy("product_key").count())
     assert "Exchange hashpartitioning" not in plan
     assert df.count() == load_model(spark, data_dir("odd")).sales.count()
+
+
+def test_feeds_keep_separate_tables(spark, out_root):
+    # A merge job run on one feed and then another must not mix their versions.
+    small, odd = data_dir("sf0.001"), data_dir("odd")
+    n_small = jobs.customer_dimension_history(spark, small, out_root).count()
+    n_odd = jobs.customer_dimension_history(spark, odd, out_root).count()
+    assert jobs.customer_dimension_history(spark, small, out_root).count() == n_small
+    assert jobs.customer_dimension_history(spark, odd, out_root).count() == n_odd
+    assert table_path(spark, "customer_history", out_root, small) != \
+        table_path(spark, "customer_history", out_root, odd)
