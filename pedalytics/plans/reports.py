@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pedalytics.functions.measures import DEFAULT_INCOME_CUTS, Period
 from pedalytics.operators import (
-    addons, approx, clustering, customers, forecast, marts, markets, products, quality,
+    addons, approx, baskets, clustering, customers, forecast, marts, markets, products, quality,
     summary, trends,
 )
 from pedalytics.sources.tables import load_model
@@ -381,3 +381,8 @@ def high_return_subcategories(spark: SparkSession, tables_dir: str, threshold: f
 def country_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per country: sales performance together with its return rate."""
     return markets.country_scorecard(load_model(spark, tables_dir))
+
+
+def order_basket_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and units per year, basket size in lines, and whether the order has a cycle."""
+    return baskets.order_basket_size(load_model(spark, tables_dir))
