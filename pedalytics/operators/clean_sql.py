@@ -13,7 +13,7 @@ from __future__ import annotations
 PRELUDE = """
 sales AS (
     SELECT DISTINCT ON (order_number, order_line_item)
-           order_number, order_line_item, order_date, product_key, customer_key,
+           order_number, order_line_item, order_date, stock_date, product_key, customer_key,
            territory_key, order_quantity
     FROM order_lines WHERE order_quantity IS NOT NULL
     ORDER BY order_number, order_line_item, loaded_at),

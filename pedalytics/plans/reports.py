@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pedalytics.functions.measures import DEFAULT_INCOME_CUTS, Period
 from pedalytics.operators import (
-    addons, approx, baskets, clustering, customers, forecast, marts, markets, products, quality,
-    summary, trends,
+    addons, approx, baskets, clustering, customers, forecast, inventory, marts, markets,
+    products, quality, summary, trends,
 )
 from pedalytics.sources.tables import load_model
 
@@ -386,3 +386,8 @@ def country_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_basket_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and units per year, basket size in lines, and whether the order has a cycle."""
     return baskets.order_basket_size(load_model(spark, tables_dir))
+
+
+def stock_to_order_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days goods sat in stock before they were ordered, per order year and subcategory."""
+    return inventory.stock_to_order_days(load_model(spark, tables_dir))

@@ -167,8 +167,8 @@ class SalesModel:
         """
         if "sales" not in self._cache:
             first = {c: F.min_by(c, "loaded_at").alias(c)
-                     for c in ("order_date", "product_key", "customer_key", "territory_key",
-                               "order_quantity")}
+                     for c in ("order_date", "stock_date", "product_key", "customer_key",
+                               "territory_key", "order_quantity")}
             lines = (self.raw("order_lines")
                      .where(F.col("order_quantity").isNotNull())
                      .repartition("order_number", "order_line_item")

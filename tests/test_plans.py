@@ -29,7 +29,7 @@ def test_plan_is_jvm_only_and_pair_free(plans, name):
 def test_fact_scan_reads_only_needed_columns(plans, name):
     for schema in re.findall(r"order_lines\.parquet.*?ReadSchema: (struct<[^>]*>)", plans[name],
                              flags=re.S):
-        if name in ("order_line_duplicate_audit",):
+        if name in ("order_line_duplicate_audit", "stock_to_order_days"):
             continue
         assert "stock_date" not in schema, f"{name} reads stock_date: {schema}"
 

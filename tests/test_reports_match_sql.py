@@ -7,14 +7,15 @@ keys) and over sf0.01.
 import pytest
 
 from pedalytics.operators import (
-    addons_sql, baskets_sql, customers_sql, markets_sql, products_sql, quality_sql,
-    trends_sql,
+    addons_sql, baskets_sql, customers_sql, inventory_sql, markets_sql, products_sql,
+    quality_sql, trends_sql,
 )
 from pedalytics.plans import jobs, jobs_sql, reports
 from tests.frames import assert_same_rows, data_dir
 
 CASES = [
     ("order_basket_size", reports.order_basket_size, baskets_sql.ORDER_BASKET_SIZE),
+    ("stock_to_order_days", reports.stock_to_order_days, inventory_sql.STOCK_TO_ORDER_DAYS),
     ("customer_key_frequency", reports.customer_key_frequency, quality_sql.CUSTOMER_KEY_FREQUENCY),
     ("product_key_frequency", reports.product_key_frequency, quality_sql.PRODUCT_KEY_FREQUENCY),
     ("customer_null_rows", reports.customer_null_rows, quality_sql.CUSTOMER_NULL_ROWS),
