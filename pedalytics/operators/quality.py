@@ -170,3 +170,17 @@ def orphan_key_audit(m: SalesModel) -> DataFrame:
     return (rows(sales_row, "order_lines", ["product_key", "customer_key", "territory_key"])
             .unionByName(rows(returns_row, "return_lines", ["product_key", "territory_key"]))
             .unionByName(rows(products_row, "product_lookup", ["subcategory_key"])))
+
+
+def feed_lateness_profile(m: SalesModel) -> DataFrame:
+    """Order-line rows by the days from their order_date to the day they landed.
+
+    Every delivered row counts, copies and re-sends included, because each is a
+    load the feed performed; rows without an order date are left out. The
+    grouping key has one value per day of delay, so the aggregate is combined
+    map-side and the exchange carries a few hundred partial rows per task.
+    """
+    late = F.datediff(F.to_date("loaded_at"), F.col("order_date"))
+    return (m.raw("order_lines").where(F.col("order_date").isNotNull())
+            .groupBy(late.cast("int").alias("lateness_days"))
+            .agg(F.count(F.lit(1)).alias("rows")))

@@ -71,3 +71,10 @@ ORPHAN_KEY_AUDIT = with_prelude("\nUNION ALL".join([
     _orphans("product_lookup", "catalogue", "subcategory_key", "subcategory_lookup",
              "subcategory_key"),
 ]))
+
+FEED_LATENESS_PROFILE = """
+SELECT CAST(date_diff('day', order_date, CAST(loaded_at AS DATE)) AS INTEGER) AS lateness_days,
+       CAST(count(*) AS BIGINT) AS rows
+FROM order_lines WHERE order_date IS NOT NULL
+GROUP BY 1
+"""

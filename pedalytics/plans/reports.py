@@ -52,6 +52,11 @@ def orphan_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.orphan_key_audit(load_model(spark, tables_dir))
 
 
+def feed_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order-line rows by days from order date to landing, to size late-line revisions."""
+    return quality.feed_lateness_profile(load_model(spark, tables_dir))
+
+
 # Derived tables and KPIs ------------------------------------------------------------------
 def customer_product_mix(spark: SparkSession, tables_dir: str, period: Period = None
                          ) -> DataFrame:

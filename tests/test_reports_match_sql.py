@@ -16,6 +16,7 @@ from tests.frames import assert_same_rows, data_dir
 CASES = [
     ("order_basket_size", reports.order_basket_size, baskets_sql.ORDER_BASKET_SIZE),
     ("stock_to_order_days", reports.stock_to_order_days, inventory_sql.STOCK_TO_ORDER_DAYS),
+    ("feed_lateness_profile", reports.feed_lateness_profile, quality_sql.FEED_LATENESS_PROFILE),
     ("customer_key_frequency", reports.customer_key_frequency, quality_sql.CUSTOMER_KEY_FREQUENCY),
     ("product_key_frequency", reports.product_key_frequency, quality_sql.PRODUCT_KEY_FREQUENCY),
     ("customer_null_rows", reports.customer_null_rows, quality_sql.CUSTOMER_NULL_ROWS),
