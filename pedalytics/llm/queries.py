@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalytics.llm import prefix_bpe, quality_model, quality_rules, token_frames, toxicity
+from pedalytics.llm import jaccard_join, prefix_bpe, quality_model, quality_rules, token_frames, toxicity
 from pedalytics.sources.workspace import table_path
 
 
@@ -71,3 +71,9 @@ def byte_pair_round_trip(spark: SparkSession, folder: str, tokenizers: str | Non
     encoded = table(spark, folder, "documents").select("doc_id", prefix_bpe.encode_column(ranks)("text").alias("ids"))
     return encoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(prefix_bpe.decode_column(ranks)("ids"), 256).alias("decoded_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose sets of three-word shingles are at least 90 per cent alike."""
+    return jaccard_join.near_groups(table(spark, folder, "documents"), width=3, percent=90).select(
+        F.col("key").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))
