@@ -12,7 +12,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalytics.llm import jaccard_join, prefix_bpe, quality_model, quality_rules, token_frames, toxicity
+from pedalytics.llm import (
+    decontamination, jaccard_join, prefix_bpe, quality_model, quality_rules, site_lines, token_frames, toxicity,
+    url_filter,
+)
 from pedalytics.sources.workspace import table_path
 
 
@@ -77,3 +80,23 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose sets of three-word shingles are at least 90 per cent alike."""
     return jaccard_join.near_groups(table(spark, folder, "documents"), width=3, percent=90).select(
         F.col("key").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that more than a tenth of its source's documents share."""
+    return site_lines.without_boilerplate(table(spark, folder, "documents"))
+
+
+#: Rules for the pages' URLs, as host and beginning of the path.
+ALLOWED, BLOCKED = ("org/", "com/fr/"), ("example.org/es/", "example.org/en/1", "com/de/")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    return url_filter.judge_urls(table(spark, folder, "pages"), ALLOWED, BLOCKED).withColumnRenamed("key", "page_id")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that contain benchmark items, with the items they contain."""
+    return decontamination.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark")).select(
+        F.col("key").alias("doc_id"), F.col("item").cast("long").alias("item_id"), "coverage", "tiles")
