@@ -48,7 +48,7 @@ LETTERS_THEN_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
 class FrameWriter:
     """Writes one frame per document to an open binary file."""
 
-    def __init__(self, file, level: int = 3):
+    def __init__(self, file, level: int = 1):
         self.file, self.table, self.keys = file, [], []
         self.pack = zstandard.ZstdCompressor(level=level, write_content_size=True)
 
@@ -106,7 +106,7 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[k for token, k in vocabulary.items() if token.endswith(end_of_word)]] = True
-        self.known = Cache(self._one)
+        self.known = Cache(self._one, 500_000)
 
     def _one(self, word: str) -> bytes:
         if parts := LETTERS_THEN_MARKS.fullmatch(word):
@@ -128,7 +128,7 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [WORD.findall(t) for t in texts]
         known, older = self.known, self.known.older
-        new = {w for ws in words for w in ws if w not in known and w not in older}
+        new = set().union(*words).difference(known).difference(older)
         stems = {parts[1] if (parts := LETTERS_THEN_MARKS.fullmatch(w)) else w for w in new}
         self._learn([w for w in stems if w.isalpha() and w not in known])
         return [b"".join(map(known.__getitem__, ws)) for ws in words]
