@@ -46,6 +46,12 @@ def markup_pct(revenue: Column | str, cost: Column | str) -> Column:
     return F.when(c.isNull() | (c == 0), F.lit(None).cast("double")).otherwise((r - c) * 100.0 / c)
 
 
+def markup_whole(revenue: Column | str, cost: Column | str) -> Column:
+    """(revenue - cost) x 100 / cost rounded half up to a whole number, from the exact quotient."""
+    r, c = col(revenue).cast(MONEY), col(cost).cast(MONEY)
+    return exact_ratio((r - c) * 10000, c * 10000, 0, percent=True).cast("bigint")
+
+
 def round_whole(value: Column | str) -> Column:
     """Round half up (away from zero) to a whole number, as bigint."""
     return F.round(col(value), 0).cast("bigint")
@@ -62,8 +68,10 @@ def exact_ratio(numerator: Column | str, denominator: Column | str, digits: int
     d = col(denominator).cast("decimal(38,0)")
     scale = 10 ** digits * (100 if percent else 1)
     sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
-    q = (F.abs(n) * F.lit(2 * scale) + F.abs(d)).cast("decimal(38,0)") / (F.abs(d) * F.lit(2))
-    units = F.floor(q).cast("decimal(38,0)") * sign
+    doubled = (F.abs(n) * F.lit(2 * scale) + F.abs(d)).cast("decimal(38,0)")
+    divisor = F.abs(d) * F.lit(2)
+    # Decimal division keeps six places; without the remainder there is nothing to round.
+    units = ((doubled - doubled % divisor) / divisor).cast("decimal(38,0)") * sign
     value = (units * F.lit(Decimal(1).scaleb(-digits))).cast(RATIO)
     return F.when(d.isNull() | (d == 0), F.lit(None).cast(RATIO)).otherwise(value)
 
@@ -120,8 +128,8 @@ def period_bounds(period: Period) -> tuple[_dt.date | None, _dt.date | None]:
 def in_period(date: Column | str, period: Period) -> Column | None:
     """Inclusive date-range predicate, or None for all time.
 
-    Written as comparisons on the raw date column so that Parquet can skip row
-    groups and partition pruning applies to date-partitioned tables.
+    Written as comparisons on the date column, so that a scan of a stored table
+    can skip files and row groups; a filter above an aggregate reads everything.
     """
     start, end = period_bounds(period)
     if start is None and end is None:

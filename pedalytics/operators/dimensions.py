@@ -1,7 +1,7 @@
 """Customer dimension maintenance: latest-version upserts and versioned history.
 
 Both merges touch only the keys present in the incoming batch: rows of other
-keys pass through unchanged, so the cost of a merge follows the batch, and the
+keys pass through unchanged, and each merge writes the whole table again as a new version. The
 result does not depend on the order in which batches arrive.
 """
 

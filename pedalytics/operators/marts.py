@@ -81,5 +81,12 @@ def customer_product_mix(m: SalesModel, period: Period = None) -> DataFrame:
 
 def customer_profile(m: SalesModel, income_cuts: Sequence[float] = DEFAULT_INCOME_CUTS,
                      period: Period = None) -> DataFrame:
-    """Every customer with its income band and sales line count (0 if none)."""
-    return customer_value(m, income_cuts, period).drop("primary_revenue")
+    """Every customer as last recorded, with an income band and a sales line count (0 if none)."""
+    kept = ["birth_date", "gender", "annual_income", "occupation"]
+    latest = (m.raw("customer_lookup").groupBy("customer_key")
+              .agg(F.max(F.struct("updated_at", *kept)).alias("c")).select("customer_key", "c.*"))
+    lines = (_lines_in(m, period).where(F.col("customer_key").isNotNull())
+             .groupBy("customer_key").agg(F.count(F.lit(1)).alias("lines")))
+    return latest.join(lines, "customer_key", "left").select(
+        "customer_key", *kept, income_band("annual_income", income_cuts).alias("income_band"),
+        F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"))

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalytics.functions.measures import (
-    Period, double_ratio, exact_ratio, in_period, in_year, line_amount, markup_pct,
-    money_sum, round_whole,
+    double_ratio, exact_ratio, in_period, in_year, line_amount, markup_pct, markup_whole,
+    money_sum, round_whole, Period,
 )
 from pedalytics.operators.customers import rank_within
 from pedalytics.sources.tables import SalesModel
@@ -38,7 +38,7 @@ def category_summary(m: SalesModel) -> DataFrame:
             .select("category_name",
                     F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
                     "units", round_whole("revenue").alias("revenue"),
-                    round_whole(markup_pct("revenue", "cost")).alias("markup_pct")))
+                    markup_whole("revenue", "cost").alias("markup_pct")))
 
 
 def _primary_enriched(m: SalesModel) -> DataFrame:
@@ -62,7 +62,7 @@ def primary_subcategory_by_year(m: SalesModel) -> DataFrame:
                       double_ratio("price_sum", "price_n").alias("avg_price"), "units",
                       round_whole("revenue").alias("revenue"),
                       exact_ratio("units", "months").alias("units_per_month"),
-                      round_whole(markup_pct("revenue", "cost")).alias("markup_pct"))
+                      markup_whole("revenue", "cost").alias("markup_pct"))
 
 
 def primary_subcategory_summary(m: SalesModel) -> DataFrame:
@@ -74,20 +74,21 @@ def primary_subcategory_summary(m: SalesModel) -> DataFrame:
     return agg.select("subcategory_name", "products", "units",
                       round_whole("revenue").alias("revenue"),
                       exact_ratio("units", "days").alias("units_per_day"),
-                      round_whole(markup_pct("revenue", "cost")).alias("markup_pct"))
+                      markup_whole("revenue", "cost").alias("markup_pct"))
 
 
 def unsold_products(m: SalesModel, line: str = "primary", period: Period = None) -> DataFrame:
     """Catalogue products of a line with no sales line in the period.
 
-    An anti join, so a NULL product key on a line never empties the result.
+    An anti join, so a NULL product key on a line never empties the result. Lines are
+    first reduced to one row per product, so a product with many lines costs no more.
     """
     if line not in ("primary", "addon"):
         raise ValueError("line must be 'primary' or 'addon'")
     listed = m.catalogue.where(m.is_primary() if line == "primary" else m.is_addon())
     cond = in_period("order_date", period)
     lines = m.sales if cond is None else m.sales.where(cond)
-    sold = lines.select("product_key").where(F.col("product_key").isNotNull())
+    sold = lines.select("product_key").where(F.col("product_key").isNotNull()).distinct()
     return (listed.join(sold, "product_key", "left_anti")
             .select("product_key", "subcategory_key", "product_price"))
 

@@ -16,9 +16,8 @@ from pedalytics.sources.tables import SalesModel
 
 
 def key_frequency(df: DataFrame, key: str) -> DataFrame:
-    """Rows per distinct key, largest count first (order is for display only)."""
-    return (df.groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"))
-            .orderBy(F.col("occurrences").desc(), F.col(key)))
+    """Rows per distinct key, in no order."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"))
 
 
 def _any_null(columns: Sequence[str]) -> Column:

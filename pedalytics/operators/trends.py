@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalytics.functions.measures import (
-    MONEY, in_year, line_amount, markup_pct, money_sum, round_whole,
+    MONEY, in_year, line_amount, markup_pct, markup_whole, money_sum, round_whole,
 )
 from pedalytics.sources.tables import SalesModel
 
@@ -72,7 +72,7 @@ def monthly_sales_trend(m: SalesModel, line: str = "all") -> DataFrame:
                 F.count_distinct("product_key").alias("products")))
     return agg.select("year", "month", "lines", "units",
                       round_whole("revenue").alias("revenue"),
-                      round_whole(markup_pct("revenue", "cost")).alias("markup_pct"),
+                      markup_whole("revenue", "cost").alias("markup_pct"),
                       "customers", "products")
 
 

@@ -12,19 +12,17 @@ feed changes nothing.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from pedalytics.functions.measures import DEFAULT_INCOME_CUTS
 from pedalytics.operators import dimensions, marts, products, quality
 from pedalytics.sources import lookup_files
 from pedalytics.sources.sinks import materialize_table, register_view, write_bucketed
-from pedalytics.sources.tables import ORDER_LINES, SalesModel, fits_broadcast, load_model
+from pedalytics.sources.tables import ORDER_LINES, load_model
 from pedalytics.sources.workspace import table_path
 
 ORDER_LINE_COLUMNS = [f.name for f in ORDER_LINES.fields]
@@ -178,10 +176,6 @@ def load_lookup_files(spark: SparkSession, tables_dir: str, out_root: str | None
     each subcategory to its category.
     """
     m = load_model(spark, tables_dir)
-    for name in ("category_lookup", "subcategory_lookup"):
-        path = os.path.join(tables_dir, f"{name}.parquet")
-        if not fits_broadcast(m.raw(name), path, m.broadcast_max_rows):
-            raise ValueError(f"{name} is too large to exchange as one text file")
     cat_path = table_path(spark, "category_lookup_csv", out_root, tables_dir)
     sub_path = table_path(spark, "subcategory_lookup_csv", out_root, tables_dir)
     lookup_files.write_csv_table(m.raw("category_lookup"), cat_path)
@@ -192,23 +186,20 @@ def load_lookup_files(spark: SparkSession, tables_dir: str, out_root: str | None
     subs = register_view(
         lookup_files.read_csv_table(spark, sub_path, lookup_files.SUBCATEGORY_FILE_SCHEMA),
         "subcategory_lookup_file")
-    return (subs.join(F.broadcast(cats), "category_key", "inner")
+    return (subs.join(cats, "category_key", "inner")
             .select("subcategory_key", "subcategory_name", "category_key", "category_name"))
 
 
 def _latest_version(spark: SparkSession, root: str) -> tuple[DataFrame | None, int]:
-    """The newest committed version under ``root`` and its number (-1 if none).
+    """The newest version under ``root`` whose write finished, and its number (-1 if none).
 
-    Versions are folders ``version=<n>``; Spark's partition discovery lists them.
+    Versions are folders ``version=<n>``. Only those marked as complete count, and one that
+    cannot be read raises an error instead of starting the history afresh.
     """
-    try:
-        versions = spark.read.parquet(root)
-    except AnalysisException:
-        return None, -1
-    latest = versions.agg(F.max("version")).first()[0]
-    if latest is None:
-        return None, -1
-    return versions.where(F.col("version") == latest).drop("version"), int(latest)
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/version=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    latest = max((int(f.getPath().getParent().getName().split("=")[1]) for f in found), default=-1)
+    return (spark.read.parquet(f"{root}/version={latest}") if latest >= 0 else None), latest
 
 
 def _merge_versioned(spark: SparkSession, root: str, batch: DataFrame, merge) -> DataFrame:
@@ -256,7 +247,3 @@ def customer_dimension_history(spark: SparkSession, tables_dir: str,
     m = load_model(spark, tables_dir)
     root = table_path(spark, "customer_history", out_root, tables_dir)
     return merge_customer_history_batches(spark, [m.raw("customer_lookup")], root)
-
-
-def model_from(spark: SparkSession, tables_dir: str) -> SalesModel:
-    return load_model(spark, tables_dir)

@@ -41,7 +41,7 @@ SUBCATEGORY_FILE_SCHEMA = T.StructType([
 def write_csv_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as one delimited text file (inside folder ``path``), replacing it.
 
-    Meant for lookups; the caller checks that ``df`` is small enough for one file.
+    Meant for lookups. Rows are written one by one, so the file may be of any length.
     """
     df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
@@ -58,4 +58,5 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
     options.pop("lineSep")
     options.pop("emptyValue")
     options["nullValue"] = "\u0000"
+    options["multiLine"] = "true"  # a quoted value may hold a line break
     return spark.read.schema(schema).options(**options).csv(path)

@@ -10,18 +10,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def materialize_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                       sort_within: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet at ``path``, replacing what was there, and read it back.
 
-    With ``partition_by``, rows are first sorted within tasks by the partition
-    columns so each task writes one file per partition at a time. A rerun
+    With ``partition_by``, rows of one partition are first brought together, and large
+    partitions split, so the number of files follows the amount of data. A rerun
     replaces the table rather than appending to it.
     """
     writer_df = df
     order = list(partition_by) + [c for c in sort_within if c not in partition_by]
+    if partition_by:
+        writer_df = writer_df.hint("rebalance", *map(F.col, partition_by))
     if order:
         writer_df = writer_df.sortWithinPartitions(*order)
     writer = writer_df.write.mode("overwrite")
@@ -37,9 +40,10 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def scan_table(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
-    """Read a whole table from the catalog, optionally from a named database."""
-    return spark.table(f"{database}.{name}" if database else name)
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the last write of the table at ``path`` finished."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
 
 
 def write_bucketed(df: DataFrame, name: str, key: str, buckets: int, path: str) -> DataFrame:

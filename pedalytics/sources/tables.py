@@ -18,6 +18,7 @@ row bound; above it, joins fall back to shuffle joins chosen by Spark.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,8 +110,6 @@ PRIMARY_SUBCATEGORIES = (1, 2, 3)
 # Largest row count of a lookup that is still broadcast to every task.
 BROADCAST_MAX_ROWS = 100_000
 
-_SIZE_CHECKS: dict[tuple[str, int], bool] = {}
-
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one raw table, ``<tables_dir>/<name>.parquet``, with its declared schema."""
@@ -118,16 +117,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def fits_broadcast(df: DataFrame, key: str, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True if ``df`` holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows and is remembered per ``key``
-    (a table path) for the life of the process.
-    """
-    cache_key = (key, max_rows)
-    if cache_key not in _SIZE_CHECKS:
-        _SIZE_CHECKS[cache_key] = df.limit(max_rows + 1).count() <= max_rows
-    return _SIZE_CHECKS[cache_key]
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True if ``df`` holds at most ``max_rows`` rows; reads at most one more."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 @dataclass
@@ -138,6 +130,8 @@ class SalesModel:
     tables_dir: str
     primary_subcategories: tuple[int, ...] = PRIMARY_SUBCATEGORIES
     broadcast_max_rows: int = BROADCAST_MAX_ROWS
+    #: Gives the stored clean sales lines; without it they are made from the raw feed.
+    stored_sales: Callable[[], DataFrame] | None = None
     _cache: dict = field(default_factory=dict, repr=False)
 
     # raw feeds -------------------------------------------------------------
@@ -145,12 +139,13 @@ class SalesModel:
         return read_table(self.spark, self.tables_dir, name)
 
     def small(self, name: str, df: DataFrame | None = None) -> DataFrame:
-        """A lookup (or a relation derived from it) hinted for broadcast if the raw table is small."""
+        """A lookup (or a relation derived from it) hinted for broadcast if the raw table is small.
+
+        The model remembers the answer, so it holds for one report and is fresh for the next."""
         out = self.raw(name) if df is None else df
-        path = os.path.join(self.tables_dir, f"{name}.parquet")
-        if fits_broadcast(self.raw(name), path, self.broadcast_max_rows):
-            return F.broadcast(out)
-        return out
+        if ("small", name) not in self._cache:
+            self._cache["small", name] = fits_broadcast(self.raw(name), self.broadcast_max_rows)
+        return F.broadcast(out) if self._cache["small", name] else out
 
     # cleaned relations -------------------------------------------------------
     @property
@@ -165,6 +160,10 @@ class SalesModel:
         rows are hash-partitioned by the key first and de-duplicated after the
         exchange, in parallel.
         """
+        if "sales" not in self._cache and self.stored_sales is not None:
+            self._cache["sales"] = self.stored_sales().select(
+                "order_number", "order_line_item", "order_date", "stock_date", "product_key",
+                "customer_key", "territory_key", "order_quantity")
         if "sales" not in self._cache:
             first = {c: F.min_by(c, "loaded_at").alias(c)
                      for c in ("order_date", "stock_date", "product_key", "customer_key",
