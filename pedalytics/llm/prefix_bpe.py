@@ -19,11 +19,11 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import functions as F
 
-from pedalytics.llm.texts import Cache
+from pedalytics.llm.texts import Cache, text_function
 
 #: Splits a text into pieces that are encoded separately.
 PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -39,7 +39,7 @@ class Vocabulary:
         self.tokens = list(tokens)
         self.ranks = {t: k for k, t in enumerate(self.tokens)}
         self.longest = max(map(len, self.tokens), default=1)
-        self.follows: dict[tuple[int, int], bool] = Cache(self._follows, 1_000_000)
+        self.follows: dict[tuple[int, int], bool] = Cache(self._follows, 300_000)
         self.whole: dict[int, bool] = Cache(lambda t: self.merge(self.tokens[t]) == [t])
         self.edges: dict[int, tuple[list[int], list[int]]] = Cache(self._edges)
         self.beginnings: dict[bytes, int] = Cache(self._ends)
@@ -157,8 +157,8 @@ class Encoder:
 
     def __init__(self, tokens: Iterable[bytes], pieces: str = PIECES):
         self.vocabulary, self.pieces = Vocabulary(tokens), regex.compile(pieces)
-        self.known = Cache(self._piece)
-        self.after_space = Cache(self._spaced)
+        self.known = Cache(self._piece, 150_000)
+        self.after_space = Cache(self._spaced, 200_000)
 
     def _piece(self, piece: str) -> bytes:
         ids = self.vocabulary.encode_piece(piece.encode("utf-8", "replace"))
@@ -205,23 +205,20 @@ def encoder(ranks: bytes, pieces: str = PIECES) -> Encoder:
 
 def encode_column(ranks: bytes, pieces: str = PIECES):
     """A column function: text to its ids as little-endian 32-bit integers."""
-
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def start():
         own = encoder(ranks, pieces)
-        for series in batches:
-            yield series.fillna("").map(own.encode).astype(object)
+        return lambda texts: pa.array(list(map(own.encode, texts)), pa.binary())
 
-    return encode
+    return text_function(start, "binary")
 
 
 def decode_column(ranks: bytes):
     """A column function: ids as made by :func:`encode_column` back to the text's bytes."""
 
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def decode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = encoder(ranks)
-        for series in batches:
-            yield series.map(own.decode).astype(object)
+        for array in arrays:
+            yield pa.array((own.decode(ids.as_py()) for ids in array), pa.binary())
 
     return decode

@@ -13,18 +13,16 @@ same score.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalytics.llm.quality_rules import class_counts, plain_counts
-from pedalytics.llm.texts import WORD, Cache, slices, word_hash
+from pedalytics.llm.texts import WORD, Cache, text_function, word_hash
 
 FEATURES = ("words (log)", "repeated words", "repeated lines", "distinct words", "letters a word",
             "symbols a word", "other marks a word", "stops and commas a word", "digits",
@@ -146,18 +144,13 @@ def fit_additive(x: np.ndarray, y: np.ndarray, max_bins: int = 48, rounds: int =
     return model
 
 
-def _by_text(make, kind: str):
+def _by_text(make, kind: str, arrow: pa.DataType):
     """A column function that applies ``make(texts, hashes)`` to slices of a text column."""
-
-    @F.pandas_udf(kind)
-    def apply(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def start():
         hashes = Cache(word_hash)
-        for series in batches:
-            batch = pa.RecordBatch.from_arrays([pa.array(series.fillna(""), pa.string())], ["text"])
-            yield pd.Series([v for p in slices(batch, "text") for v in make(p.column(0).to_pylist(), hashes)],
-                            dtype=object if "array" in kind else float)
+        return lambda texts: pa.array(list(make(texts, hashes)), arrow)
 
-    return apply
+    return text_function(start, kind)
 
 
 def learn_quality(labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id",
@@ -167,11 +160,11 @@ def learn_quality(labelled: DataFrame, text: str = "text", label: str = "quality
     rows = (labelled.where(F.col(label).isNotNull())
             .select(F.col(text).alias("text"), F.col(label).cast("double").alias("y"),
                     F.xxhash64(key).alias("order"), F.col(key).alias("key")).orderBy("order", "key").limit(sample)
-            .select(_by_text(describe, "array<double>")("text").alias("x"), "y").toPandas())
+            .select(_by_text(describe, "array<double>", pa.list_(pa.float64()))("text").alias("x"), "y").toPandas())
     x = np.array(rows.x.tolist(), float).reshape(-1, len(FEATURES))
     return fit_additive(x, rows.y.to_numpy(float))
 
 
 def quality_score(model: AdditiveModel, text: Column) -> Column:
     """The probability that ``text`` is of good quality."""
-    return _by_text(lambda texts, hashes: model.score(describe(texts, hashes)), "double")(text)
+    return _by_text(lambda texts, hashes: model.score(describe(texts, hashes)), "double", pa.float64())(text)

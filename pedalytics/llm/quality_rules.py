@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pedalytics.llm.texts import WORD, Cache, slices, window_hashes, word_hash
+from pedalytics.llm.texts import WORD, Cache, slices, text_function, window_hashes, word_hash
 
 CLASSES = ("lower-case ASCII", "upper-case ASCII", "digit", "space", "line end", "stop or comma",
            "other mark", "symbol", "lower-case letter beyond ASCII", "upper-case letter beyond ASCII",
@@ -231,15 +231,11 @@ def judged(refs: References, limits: Limits = Limits()):
         out["kept"] = ~out.base_failed & close
         return out
 
-    @F.pandas_udf(RULES_TYPE)
-    def rules(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def start():
         hashes = Cache(word_hash)
-        for series in batches:
-            batch = pa.RecordBatch.from_arrays([pa.array(series.fillna(""), pa.string())], ["text"])
-            parts = [judge(p.column(0).to_pylist(), hashes) for p in slices(batch, "text")]
-            yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=RULES_TYPE.names)
+        return lambda texts: pa.RecordBatch.from_pandas(judge(texts, hashes), preserve_index=False).to_struct_array()
 
-    return rules
+    return text_function(start, RULES_TYPE)
 
 
 def apply_rules(documents: DataFrame, text: str = "text", lang: str = "lang",

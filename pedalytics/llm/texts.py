@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from pedalytics.sources.workspace import table_path
 
@@ -39,7 +41,7 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
 class Cache(dict):
     """Remembers ``make(key)`` for the last ``limit`` to ``2 * limit`` keys that were asked for."""
 
-    def __init__(self, make, limit: int = 300_000):
+    def __init__(self, make, limit: int = 100_000):
         super().__init__()
         self.make, self.limit, self.older = make, limit, {}
 
@@ -71,6 +73,21 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
+def text_function(start: Callable[[], Callable[[list[str]], pa.Array]], kind):
+    """A column function on texts. Each task calls ``start`` once and then what it returns on
+    slices of its texts, null texts as empty ones; the values are of the Spark type ``kind``."""
+
+    @F.arrow_udf(kind)
+    def apply(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        make = start()
+        for array in arrays:
+            parts = [make([t or "" for t in part.column(0).to_pylist()])
+                     for part in slices(pa.RecordBatch.from_arrays([array], ["text"]), "text")]
+            yield pa.concat_arrays(parts) if parts else pa.nulls(0, to_arrow_type(apply.returnType))
+
+    return apply
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder of the cluster's shared storage and read it back.
 

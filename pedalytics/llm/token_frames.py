@@ -106,7 +106,7 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[k for token, k in vocabulary.items() if token.endswith(end_of_word)]] = True
-        self.known = Cache(self._one, 500_000)
+        self.known = Cache(self._one, 400_000)
 
     def _one(self, word: str) -> bytes:
         if parts := LETTERS_THEN_MARKS.fullmatch(word):

@@ -15,18 +15,16 @@ from __future__ import annotations
 
 import string
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from pedalytics.llm.texts import WORD, Cache, slices
+from pedalytics.llm.texts import WORD, Cache, text_function
 
 MARKS = string.punctuation + "¡¿«»“”„‘’…"
 #: Marginals that make up a text's score: more would add up noise over long texts.
@@ -204,24 +202,22 @@ def mark(texts: list[str], field: Field, evidence: Cache) -> tuple[np.ndarray, l
     return scores, spans
 
 
-SPANS = T.StructType([T.StructField("score", T.DoubleType()), T.StructField("spans", T.ArrayType(
-    T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
-                  T.StructField("probability", T.DoubleType())])))])
+SPANS = "score double, spans array<struct<start: int, end: int, probability: double>>"
+SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("probability", pa.float64())])
 
 
 def toxic_spans(field: Field):
     """A column function: text to a struct of its score and toxic spans."""
-
-    @F.pandas_udf(SPANS)
-    def tag(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def start():
         evidence = Cache(field.evidence)
-        for series in batches:
-            batch = pa.RecordBatch.from_arrays([pa.array(series.fillna(""), pa.string())], ["text"])
-            out = [mark(part.column(0).to_pylist(), field, evidence) for part in slices(batch, "text")]
-            yield pd.DataFrame({"score": np.concatenate([s for s, _ in out]) if out else [],
-                                "spans": [x for _, spans in out for x in spans]})
 
-    return tag
+        def tag(texts: list[str]) -> pa.Array:
+            scores, spans = mark(texts, field, evidence)
+            return pa.StructArray.from_arrays([pa.array(scores), pa.array(spans, pa.list_(SPAN))], ["score", "spans"])
+
+        return tag
+
+    return text_function(start, SPANS)
 
 
 def learn_field(labelled: DataFrame, text: str = "text", toxic: str = "toxic", key: str = "doc_id",
