@@ -49,7 +49,9 @@ def _use_state_store(spark: SparkSession, state_store: str | None) -> None:
 def _read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
