@@ -15,8 +15,7 @@ words has no references, and then only the plain counts decide.
 from __future__ import annotations
 
 import unicodedata
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from itertools import chain
 
@@ -27,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pedalytics.llm.texts import WORD, Cache, slices, text_function, window_hashes, word_hash
+from pedalytics.llm.texts import WORD, Cache, stored, text_function, window_hashes, word_hash
 
 CLASSES = ("lower-case ASCII", "upper-case ASCII", "digit", "space", "line end", "stop or comma",
            "other mark", "symbol", "lower-case letter beyond ASCII", "upper-case letter beyond ASCII",
@@ -133,52 +132,31 @@ def plain_counts(texts: list[str], words: list[list[str]], hashes: Cache) -> np.
 
 def language_references(documents: DataFrame, text: str = "text", lang: str = "lang",
                         common: int = 60, least_share: float = 0.002) -> References:
-    """References from every document. A language needs ``least_share`` of all words, so there
-    are at most ``1 / least_share`` of them, each with ``common`` words.
-
-    Tasks count all words and pass on those that make up at least one word in 10,000 of a
-    language's words in their batch; rarer ones belong to the "other words" share."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, classes = defaultdict(Counter), defaultdict(lambda: np.zeros(len(CLASSES), np.int64))
-            for part in slices(batch, "text"):
-                for t, name in zip(part.column("text").to_pylist(), part.column("lang").to_pylist(),
-                                   strict=True):
-                    words[name].update(WORD.findall(t))
-                    classes[name] += class_counts(t)
-            rows = [(name, str(k), int(n), True) for name, c in classes.items() for k, n in enumerate(c)]
-            for name, counted in words.items():
-                total = counted.total()
-                rows.append((name, "", total, False))
-                rows += [(name, w, n, False) for w, n in counted.items() if n * 10_000 >= total]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(x)) for x in zip(*rows, strict=True)] if rows else
-                [pa.array([], t) for t in (pa.string(), pa.string(), pa.int64(), pa.bool_())],
-                ["lang", "item", "n", "is_class"])
-
-    found = (documents.select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-             .where("text is not null and lang is not null")
-             .mapInArrow(count, "lang string, item string, n long, is_class boolean")
-             .groupBy("lang", "item", "is_class").agg(F.sum("n").alias("n")))
-    order = Window.partitionBy("lang", "is_class").orderBy(F.desc("n"), "item")
-    ranked = (found.withColumn("place", F.row_number().over(order))
-              .where(F.col("is_class") | (F.col("place") <= common + 1)))
-    totals = (found.where("item = '' and not is_class")
-              .select(F.col("lang").alias("known"), F.col("n").alias("total"),
-                      (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("share"))
-              .where((F.col("share") >= least_share) & (F.col("total") > 0)))
+    """References from every word of every document. A language needs ``least_share`` of all words,
+    so there are at most ``1 / least_share`` of them, each with ``common`` words."""
+    known = documents.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
+
+    def tally() -> Callable[[list[str]], pa.Array]:
+        return lambda texts: pa.array([[len(WORD.findall(t)), *class_counts(t)] for t in texts], pa.list_(pa.int64()))
+
+    counts = known.select("lang", text_function(tally, "array<long>")("text").alias("n"))
+    sums = stored(counts.groupBy("lang").agg(F.sum(F.col("n")[0]).alias("total"), F.array(
+        *(F.sum(F.col("n")[k + 1]) for k in range(len(CLASSES)))).alias("classes")), "languages")
+    total = sums.agg(F.sum("total")).first()[0] or 0
+    large = sums.where((F.col("total") > 0) & (F.col("total") >= least_share * total)).orderBy("lang").collect()
     refs = References()
-    rows = ranked.join(totals, F.col("lang") == F.col("known")).select(
-        "lang", "item", "n", "is_class", "total").toPandas()
-    for name, part in rows.groupby("lang"):
-        counts = np.zeros(len(CLASSES))
-        own = part[part.is_class]
-        counts[own.item.astype(int)] = own.n
-        refs.classes[name] = counts / counts.sum()
-        own = part[~part.is_class & (part.item != "")].sort_values(["n", "item"], ascending=[False, True])
-        shares = own.n.to_numpy() / own.total.to_numpy()
-        refs.words[name] = (own.item.tolist(), np.r_[shares, max(0.0, 1 - shares.sum())])
+    if not large:
+        return refs
+    words = (known.where(F.col("lang").isin([r.lang for r in large]))
+             .select("lang", F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")).where("word <> ''")
+             .groupBy("lang", "word").agg(F.count("*").alias("n")))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    top = words.withColumn("place", place).where(F.col("place") <= common).orderBy("lang", "place").toPandas()
+    for r in large:
+        own = top[top.lang == r.lang]
+        shares = own.n.to_numpy() / r.total
+        refs.classes[r.lang] = np.array(r.classes) / sum(r.classes)
+        refs.words[r.lang] = (own.word.tolist(), np.r_[shares, max(0.0, 1 - shares.sum())])
     return refs
 
 

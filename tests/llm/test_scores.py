@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -32,6 +33,17 @@ def test_rules_keep_prose_and_reject_junk(rows, prose):
     assert sorted(kept) == list(range(40))
 
 
+def test_references_count_every_word(rows, prose):
+    texts = [prose(50, k) for k in range(30)] + [None, "", " \n", " the\x0bthe\u00a0x  "]
+    refs = quality_rules.language_references(rows(list(enumerate(texts))).repartition(7), common=5)
+    words = Counter(w for t in texts for w in WORD.findall(t or ""))
+    best = sorted(words, key=lambda w: (-words[w], w))[:5]
+    shares = [words[w] / words.total() for w in best]
+    assert refs.words["en"][0] == best
+    assert refs.words["en"][1] == pytest.approx([*shares, 1 - sum(shares)])
+    assert refs.classes["en"] == pytest.approx(quality_rules.class_counts("".join(t or "" for t in texts)) / sum(map(len, filter(None, texts))))
+
+
 def test_rules_on_an_empty_table(rows):
     judged, rules = quality_rules.apply_rules(rows([]))
     assert judged.select(rules["kept"]).count() == 0
