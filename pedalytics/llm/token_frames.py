@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pedalytics.llm.texts import WORD, Cache, slices
+from pedalytics.llm.texts import Cache, slices
 
 SKIPPABLE, SEEK_TABLE, SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
@@ -108,9 +108,10 @@ class WordEncoder:
         self.ends[[k for token, k in vocabulary.items() if token.endswith(end_of_word)]] = True
         self.known = Cache(self._one, 400_000)
 
-    def _one(self, word: str) -> bytes:
+    def _one(self, key: bytes) -> bytes:
+        word = key.decode()
         if parts := LETTERS_THEN_MARKS.fullmatch(word):
-            return self.known[parts[1]] + self.known[parts[2]]
+            return self.known[parts[1].encode()] + self.known[parts[2].encode()]
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn(self, words: list[str], at_once: int = 400) -> None:
@@ -122,15 +123,15 @@ class WordEncoder:
             if len(last) == len(group):
                 content, start = ids.tobytes(), 0
                 for word, end in zip(group, last.tolist(), strict=True):
-                    self.known[word] = content[start:end]
+                    self.known[word.encode()] = content[start:end]
                     start = end
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [WORD.findall(t) for t in texts]
+        words = [t.encode().split() for t in texts]  # bytes are split at ASCII white space only
         known, older = self.known, self.known.older
         new = set().union(*words).difference(known).difference(older)
-        stems = {parts[1] if (parts := LETTERS_THEN_MARKS.fullmatch(w)) else w for w in new}
-        self._learn([w for w in stems if w.isalpha() and w not in known])
+        stems = {parts[1] if (parts := LETTERS_THEN_MARKS.fullmatch(w)) else w for w in map(bytes.decode, new)}
+        self._learn([w for w in stems if w.isalpha() and w.encode() not in known])
         return [b"".join(map(known.__getitem__, ws)) for ws in words]
 
 
