@@ -1,14 +1,19 @@
 """Boilerplate lines: those on too large a share of one site's pages.
 
-For each host, the pages that contain a line are divided by all of the host's
-pages. Lines above the ratio are dropped from every page of that host. With a
-ratio r, a host has at most (its mean lines a page) / r such lines, so the list
-that pages are compared with stays short however many pages there are.
-
-Results for odd rows: a null text stays null, and a page that held only
-boilerplate keeps its row with an empty text. Pages without a host belong to no
-site and stay as they are. Repeated rows count as pages. Lines without a word
-are never dropped. Lines are compared by 64-bit hashes.
+For each host, the different texts that contain a line are divided by all of the
+host's different texts. Lines above the ratio are dropped from every page of that
+host. With a ratio r, a host has at most (its mean lines a page) / r such lines, so
+the list that pages are compared with stays short however many pages there are.
+
+The lines of an article that a site carries in many slightly different versions are
+no boilerplate. Each text has a sketch, the least hash of its runs of three words,
+which versions of one article mostly share and other pages do not. A line counts
+only if more than a quarter of the texts that hold it differ by their sketches.
+
+Results for odd rows: a null text stays null, and a page that holds only boilerplate
+stays as it is. Pages without a host belong to no site and stay as they are. Copies
+of a text count once. Lines without a word are never dropped. Texts and lines are
+compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -18,14 +23,27 @@ from pyspark.sql import functions as F
 
 from pedalytics.llm.texts import stored
 
+WORD_CHAR = r"[^\x20\x09-\x0D]"
+
+
+def _texts(pages: DataFrame, host: str, text: str) -> DataFrame:
+    """(site, digest, sketch, lines): the different texts of each host, with their lines' hashes."""
+    known = pages.select(F.col(host).alias("site"), F.col(text).alias("text")).where("site is not null and text is not null")
+    split = known.select("site", F.xxhash64("text").alias("digest"), F.split("text", r"[\x20\x09-\x0D]+").alias("words"),
+                         F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD_CHAR)).alias("lines"))
+    runs = F.transform("words", lambda word, k: F.xxhash64(word, F.get("words", k + 1), F.get("words", k + 2)))
+    return split.select("site", "digest", F.array_min(runs).alias("sketch"),
+                        F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line))).alias("lines")).distinct()
+
 
 def boilerplate(pages: DataFrame, host: str, text: str, ratio: float = 0.1, least_pages: int = 5) -> DataFrame:
-    """Per host, the hashes of the lines on more than ``ratio`` of its pages and on ``least_pages``."""
-    known = pages.select(F.col(host).alias("site"), F.col(text).alias("text")).where("site is not null")
-    lines = known.select("site", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
-    holding = (lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).groupBy("site", F.xxhash64("line").alias("line"))
-               .agg(F.count("*").alias("holding")).where(F.col("holding") >= least_pages))
-    total = known.groupBy("site").agg(F.count("*").alias("total"))
+    """Per host, the hashes of the lines in more than ``ratio`` of its different texts and in ``least_pages``."""
+    texts = stored(_texts(pages, host, text), "site-texts")
+    holding = (texts.select("site", "sketch", F.explode("lines").alias("line"))
+               .groupBy("site", "line", "sketch").agg(F.count("*").alias("n"))
+               .groupBy("site", "line").agg(F.sum("n").alias("holding"), F.count("*").alias("sketches"))
+               .where((F.col("holding") >= least_pages) & (4 * (F.col("sketches") - 1) > F.col("holding"))))
+    total = texts.groupBy("site").agg(F.count("*").alias("total"))
     return (holding.join(total, "site").where(F.col("holding") > ratio * F.col("total"))
             .groupBy("site").agg(F.collect_list("line").alias("dropped")))
 
@@ -37,9 +55,11 @@ def without_boilerplate(pages: DataFrame, host: str = "source", text: str = "tex
     site, dropped = _free("site", pages), _free("dropped", pages)
     found = found.toDF(site, dropped)
     lines = F.filter(F.split(F.col(text), "\n"), lambda line: ~F.array_contains(dropped, F.xxhash64(line)))
-    kept: Column = F.when(F.col(dropped).isNull(), F.col(text)).otherwise(F.array_join(lines, "\n"))
-    return (pages.join(found, F.col(host) == F.col(site), "left")
-            .select(*(kept.alias(text) if c == text else F.col(c) for c in pages.columns)))
+    less = _free("less", pages)
+    joined = pages.join(found, F.col(host) == F.col(site), "left").withColumn(
+        less, F.when(F.col(dropped).isNotNull(), F.array_join(lines, "\n")))
+    kept: Column = F.when(F.col(less).rlike(WORD_CHAR), F.col(less)).otherwise(F.col(text))
+    return joined.select(*(kept.alias(text) if c == text else F.col(c) for c in pages.columns))
 
 
 def _free(name: str, frame: DataFrame) -> str:

@@ -63,6 +63,16 @@ def test_boilerplate_is_relative_to_the_site(rows):
     assert len(text) == 41
 
 
+def test_copied_texts_are_not_boilerplate(rows, prose):
+    same, article = prose(80, 900), prose(150, 901).replace(". ", ".\n").split("\n")
+    versions = ["\n".join([*article[:k % len(article)], f"version {k}", *article[k % len(article) + 1:]]) for k in range(30)]
+    own = [f"site menu\n{prose(60, k)}" for k in range(60)]
+    texts = [same] * 30 + versions + own
+    out = {r.doc_id: r.text for r in site_lines.without_boilerplate(rows(list(enumerate(texts)))).collect()}
+    assert [out[k] for k in range(60)] == texts[:60]
+    assert [out[k] for k in range(60, 120)] == [t.removeprefix("site menu\n") for t in own]
+
+
 def test_tiles_find_moved_parts():
     item = np.arange(20, dtype=np.uint64)
     text = np.concatenate([np.arange(12, 20), [99, 98], np.arange(0, 12), np.arange(12, 17)]).astype(np.uint64)
