@@ -4,8 +4,9 @@ Two documents link when their sets' intersection is at least ``percent`` per cen
 of their union. A set of n shingles then shares at least T = ``percent`` * n / 100
 of them with any partner, so it lacks at most n - T. This drives all steps:
 
-1. Of a document's first shingles in hash order, twice what it may lack, more than
-   half must occur elsewhere. Most documents fail this and need no search.
+1. Every document posts its first shingles in hash order: one more than it and its
+   largest possible partner may lack together. Of these, one more than it may lack
+   itself must occur elsewhere. Most documents fail this and need no search.
 2. Among the rest, the rarest n - T + 1 shingles of a document (the shortest
    inverted lists) must include one that a partner has as well. Documents that
    share such a shingle form candidate groups.
@@ -50,6 +51,12 @@ def required(n, percent: int):
     return -(-n * percent // 100)
 
 
+def posted(n: int, percent: int) -> int:
+    """How many first shingles a set of ``n`` posts, so that larger partners find enough of theirs."""
+    largest = 100 * n // percent
+    return n - required(n, percent) + largest - required(largest, percent) + 1
+
+
 def _sketches(batches: Iterable[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Per document its set's size and digest. The first document of each distinct set in a
     slice also tells how many of its first shingles occur elsewhere in the slice (less the
@@ -63,7 +70,7 @@ def _sketches(batches: Iterable[pa.RecordBatch], width: int, percent: int) -> It
             rows = [(len(s), d, None, None, None) for s, d in zip(sets, digests, strict=True)]
             chosen = [k for k in first.values() if len(sets[k])]
             lacks = [len(sets[k]) - required(len(sets[k]), percent) for k in chosen]
-            heads = [sets[k][:2 * n + 1] for k, n in zip(chosen, lacks, strict=True)]
+            heads = [sets[k][:posted(len(sets[k]), percent)] for k in chosen]
             values, place, count = np.unique(np.concatenate([*heads, np.empty(0, np.int64)]), return_inverse=True,
                                              return_counts=True)
             new, at = np.ones(len(values), bool), 0
@@ -174,9 +181,9 @@ def near_groups(documents: DataFrame, key: str = "doc_id", text: str = "text", w
     # How many of its first shingles each set finds elsewhere, by the first half of its digest.
     node = F.conv(F.substring(F.hex("digest"), 1, 15), 16, 10).cast("long").alias("node")
     first = sketches.where("missing is not null")
-    posted = first.select(node, F.explode("alone").alias("s")).union(
+    offered = first.select(node, F.explode("alone").alias("s")).union(
         first.select(F.lit(None).cast("long"), F.explode("shared")))
-    found = posted.groupBy("s").agg(F.collect_list("node").alias("nodes"), F.count("*").alias("n")).where("n > 1")
+    found = offered.groupBy("s").agg(F.collect_list("node").alias("nodes"), F.count("*").alias("n")).where("n > 1")
     able = (found.select(F.explode("nodes").alias("node"), F.lit(-1).alias("missing"))
             .union(first.select(node, "missing")).groupBy("node").agg(F.sum("missing").alias("missing")).where("missing <= 0"))
     wanted = stored(copies.where("id is not null").select("id", node).join(able, "node", "left_semi").select("id"), "wanted")

@@ -42,6 +42,20 @@ def test_near_groups_match_all_pairs(rows, prose, monkeypatch, limit):
     assert {r.key: (r.n, r.component) for r in found} == slow_components(docs, 3, 80)
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_near_groups_link_small_sets_of_every_size(rows, percent):
+    docs, linked = [], {}
+    for small in range(1, 23):
+        for large in range(small + 1, 100 * small // percent + 2):
+            for _ in range(3):
+                k = len(docs)
+                words = [f"w{k}x{i}" for i in range(large)]
+                docs += [(k, " ".join(words[:small])), (k + 1, " ".join(words))]
+                linked[k], linked[k + 1] = k, k if 100 * small >= percent * large else k + 1
+    found = jaccard_join.near_groups(rows(docs), width=1, percent=percent).collect()
+    assert {r.key: r.component for r in found} == linked
+
+
 def test_near_groups_of_an_empty_table(rows):
     assert jaccard_join.near_groups(rows([])).count() == 0
 
