@@ -26,7 +26,7 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop lines that more than a tenth of a source's documents share."""
+    """Drop lines that more than a hundredth of a source's different texts share."""
     return site_lines.without_boilerplate(docs)
 
 

@@ -83,7 +83,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that more than a tenth of its source's documents share."""
+    """Every document without the lines that more than a hundredth of its source's different texts share."""
     return site_lines.without_boilerplate(table(spark, folder, "documents"))
 
 

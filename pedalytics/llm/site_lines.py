@@ -36,7 +36,7 @@ def _texts(pages: DataFrame, host: str, text: str) -> DataFrame:
                         F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line))).alias("lines")).distinct()
 
 
-def boilerplate(pages: DataFrame, host: str, text: str, ratio: float = 0.1, least_pages: int = 5) -> DataFrame:
+def boilerplate(pages: DataFrame, host: str, text: str, ratio: float = 0.01, least_pages: int = 5) -> DataFrame:
     """Per host, the hashes of the lines in more than ``ratio`` of its different texts and in ``least_pages``."""
     texts = stored(_texts(pages, host, text), "site-texts")
     holding = (texts.select("site", "sketch", F.explode("lines").alias("line"))
@@ -48,7 +48,7 @@ def boilerplate(pages: DataFrame, host: str, text: str, ratio: float = 0.1, leas
             .groupBy("site").agg(F.collect_list("line").alias("dropped")))
 
 
-def without_boilerplate(pages: DataFrame, host: str = "source", text: str = "text", ratio: float = 0.1,
+def without_boilerplate(pages: DataFrame, host: str = "source", text: str = "text", ratio: float = 0.01,
                         least_pages: int = 5) -> DataFrame:
     """``pages`` with the same columns, less the boilerplate lines in ``text``."""
     found = stored(boilerplate(pages, host, text, ratio, least_pages), "boilerplate")

@@ -87,6 +87,13 @@ def test_copied_texts_are_not_boilerplate(rows, prose):
     assert [out[k] for k in range(60, 120)] == [t.removeprefix("site menu\n") for t in own]
 
 
+def test_headers_and_footers_of_few_pages_are_boilerplate(rows, prose):
+    own = [prose(60, k) for k in range(400)]
+    texts = [f"home | news\n{t}\nall rights reserved" if k < 12 else t for k, t in enumerate(own)]
+    out = {r.doc_id: r.text for r in site_lines.without_boilerplate(rows(list(enumerate(texts)))).collect()}
+    assert [out[k] for k in range(400)] == own
+
+
 def test_tiles_find_moved_parts():
     item = np.arange(20, dtype=np.uint64)
     text = np.concatenate([np.arange(12, 20), [99, 98], np.arange(0, 12), np.arange(12, 17)]).astype(np.uint64)
