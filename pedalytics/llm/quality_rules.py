@@ -1,15 +1,16 @@
 """Quality rules: does a text's distribution of characters and words look like its language?
 
-Every language gets a reference made from all documents: how its characters
-split into classes (:data:`CLASSES`) and how often its common words occur. A
+Every language with enough words for stable shares gets a reference made from all its
+documents: how its characters split into classes (:data:`CLASSES`) and how often its
+common words occur. A
 text is compared with the references by Jensen-Shannon distance, and kept when
 it is close to at least one language in both respects. Short texts say little
 about a distribution, so texts under a least length are not compared, and the
 distance allowed falls with the square root of the number of words. Plain counts (:data:`COUNTS`) catch texts that repeat themselves.
 
 Results for odd rows: a null or empty text has zero counts, fails the least
-number of words and is not kept. A corpus without any language that has enough
-words has no references, and then only the plain counts decide.
+number of words and is not kept. Only the plain counts decide for documents of a
+language without a reference. A document without a language is compared with all.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 WINDOW = 8
+#: Word counts that :func:`distances` holds at once, so that its memory does not grow with the languages.
+COUNTS_AT_ONCE = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -131,9 +134,9 @@ def plain_counts(texts: list[str], words: list[list[str]], hashes: Cache) -> np.
 
 
 def language_references(documents: DataFrame, text: str = "text", lang: str = "lang",
-                        common: int = 60, least_share: float = 0.002) -> References:
-    """References from every word of every document. A language needs ``least_share`` of all words,
-    so there are at most ``1 / least_share`` of them, each with ``common`` words."""
+                        common: int = 60, least_words: int = 1000) -> References:
+    """References from every word of every document, with ``common`` words each, for the languages
+    that have ``least_words``, however small their share of the corpus."""
     known = documents.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
 
     def tally() -> Callable[[list[str]], pa.Array]:
@@ -142,8 +145,7 @@ def language_references(documents: DataFrame, text: str = "text", lang: str = "l
     counts = known.select("lang", text_function(tally, "array<long>")("text").alias("n"))
     sums = stored(counts.groupBy("lang").agg(F.sum(F.col("n")[0]).alias("total"), F.array(
         *(F.sum(F.col("n")[k + 1]) for k in range(len(CLASSES)))).alias("classes")), "languages")
-    total = sums.agg(F.sum("total")).first()[0] or 0
-    large = sums.where((F.col("total") > 0) & (F.col("total") >= least_share * total)).orderBy("lang").collect()
+    large = sums.where(F.col("total") >= least_words).orderBy("lang").collect()
     refs = References()
     if not large:
         return refs
@@ -162,6 +164,10 @@ def language_references(documents: DataFrame, text: str = "text", lang: str = "l
 
 def distances(texts: list[str], words: list[list[str]], refs: References) -> tuple[np.ndarray, np.ndarray]:
     """Per text and language: the distances of its character classes and of its common words."""
+    if len(texts) > 1 and len(texts) * sum(len(ws) for ws, _ in refs.words.values()) > COUNTS_AT_ONCE:
+        half = len(texts) // 2
+        parts = distances(texts[:half], words[:half], refs), distances(texts[half:], words[half:], refs)
+        return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
     classes = np.array([class_counts(t) for t in texts], float).reshape(-1, len(CLASSES))
     classes /= np.maximum(classes.sum(axis=1, keepdims=True), 1)
     by_class = np.empty((len(texts), len(refs.classes)))
@@ -225,4 +231,7 @@ def apply_rules(documents: DataFrame, text: str = "text", lang: str = "lang",
     name = "rules"
     while name in documents.columns:
         name += "_"
-    return documents.withColumn(name, judged(refs, limits)(F.col(text).cast("string"))), F.col(name)
+    rules = F.col(name)
+    unknown = F.col(lang).isNotNull() & ~F.col(lang).isin(list(refs.classes))
+    out = documents.withColumn(name, judged(refs, limits)(F.col(text).cast("string")))
+    return out.withColumn(name, rules.withField("kept", rules["kept"] | (unknown & ~rules["base_failed"]))), rules

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pedalytics.llm import quality_model, quality_rules, toxicity
 from pedalytics.llm.texts import WORD, Cache, word_hash
@@ -33,6 +34,17 @@ def test_rules_keep_prose_and_reject_junk(rows, prose):
     assert sorted(kept) == list(range(40))
 
 
+def test_rules_keep_small_languages(rows, prose):
+    """Two made-up languages: one with 0.1 per cent of the words, one with too few for a reference."""
+    other = str.maketrans("aeiothnsr", "\u03b1\u03b5\u03b9\u03bf\u03c4\u03b7\u03bd\u03c3\u03c1")
+    small = [(k, prose(300, k).translate(other)) for k in range(1000, 1005)]
+    tiny = [(2000, prose(300, 2000).translate(str.maketrans("aeiothnsr", "\u0430\u0435\u0438\u043e\u0442\u0445\u043d\u0441\u0440")))]
+    docs = rows([(k, prose(5000, k)) for k in range(300)]).union(rows(small).withColumn("lang", F.lit("small"))).union(
+        rows(tiny + [(2001, "a b c d e f g h " * 20)]).withColumn("lang", F.lit("tiny")))
+    judged, rules = quality_rules.apply_rules(docs)
+    assert {r.doc_id for r in judged.where(rules["kept"]).where("doc_id >= 1000").collect()} == {*range(1000, 1005), 2000}
+
+
 def test_references_count_every_word(rows, prose):
     texts = [prose(50, k) for k in range(30)] + [None, "", " \n", " the\x0bthe\u00a0x  "]
     refs = quality_rules.language_references(rows(list(enumerate(texts))).repartition(7), common=5)
