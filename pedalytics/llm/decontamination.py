@@ -10,9 +10,12 @@ were moved about is found as well.
 Benchmarks go to the tasks in blocks of :data:`BLOCK_CHARS`, one pass over the
 texts for each, so memory is bounded for a benchmark of any size.
 
-Results for odd rows: null and empty texts and items share nothing. Items of
-fewer than :data:`LEAST_WORDS` words are left out, since ordinary text contains
-them by chance. Repeated rows are reported once each.
+An item of fewer than :data:`LEAST_WORDS` words is found only where all its words
+stand in a row, since ordinary text contains parts of it by chance. Scripts without
+spaces are compared by characters, two of which count as a word.
+
+Results for odd rows: null and empty texts and items share nothing. Repeated rows
+are reported once each.
 """
 
 from __future__ import annotations
@@ -29,8 +32,11 @@ from pyspark.sql import functions as F
 
 from pedalytics.llm.texts import Cache, slices, window_hashes, word_hash
 
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30fa\u30fc-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 #: Letters and digits; case and marks do not hide a passage.
-TOKEN = re.compile(r"[^\W_]+")
+TOKEN = re.compile(rf"[{UNSPACED}]|[^\W_{UNSPACED}]+")
+CHARACTER = re.compile(f"[{UNSPACED}]")
 SEED, LEAST_WORDS, BLOCK_CHARS = 5, 8, 16_000_000
 
 
@@ -74,7 +80,13 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     def compare(block: int) -> DataFrame:
         chosen = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).distinct().toPandas()
         words = [np.array([word_hash(w) for w in TOKEN.findall(t.lower())], np.uint64) for t in chosen.text]
-        kept = [(i, w) for i, w in zip(chosen.item, words, strict=True) if len(w) >= LEAST_WORDS]
+        sizes = [len(w) - len(CHARACTER.findall(t)) / 2 for w, t in zip(words, chosen.text, strict=True)]
+        kept = [(i, w) for i, w, n in zip(chosen.item, words, sizes, strict=True) if n >= LEAST_WORDS]
+        short = defaultdict(lambda: defaultdict(list))
+        for i, w, n in zip(chosen.item, words, sizes, strict=True):
+            if 0 < n < LEAST_WORDS:
+                short[len(w)][int(window_hashes(w, len(w))[0])].append(i)
+        whole = [(n, dict(found), np.fromiter(found, np.uint64, len(found))) for n, found in short.items()]
         seeds = defaultdict(list)
         for n, (_, w) in enumerate(kept):
             for h in set(window_hashes(w, SEED).tolist()):
@@ -90,6 +102,9 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id"
                     for k, t in zip(part.column("key").to_pylist(), part.column("text").to_pylist(), strict=True):
                         own = TOKEN.findall(t.lower())
                         own = np.fromiter(map(hashes.__getitem__, own), np.uint64, len(own))
+                        for n, by_hash, known in whole:
+                            runs = window_hashes(own, n)
+                            rows += [(k, item, 1.0, 1) for h in np.unique(runs[np.isin(runs, known)]).tolist() for item in by_hash[h]]
                         starts = window_hashes(own, SEED)
                         maybe = starts[marked[starts & np.uint64(0xFFFFF)]].tolist()
                         for n in sorted({n for h in set(maybe) for n in seeds.get(h, ())}):

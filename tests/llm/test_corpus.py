@@ -113,6 +113,14 @@ def test_contaminated_documents(spark, rows, prose):
     assert decontamination.contaminated(docs, bench.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_must_match_whole(spark, rows):
+    docs = rows([(1, "He asked: who wrote the Odyssey? Nobody knew."), (2, "She wrote the Odyssey of her life."),
+                 (3, "\u4eca\u5929\u4e2d\u56fd\u7684\u9996\u90fd\u662f\u54ea\u91cc\uff1f"), (4, "\u4e2d\u56fd\u7684\u9996\u90fd\u5f88\u5927")])
+    bench = spark.createDataFrame([(7, "Who wrote the Odyssey?"), (8, "\u4e2d\u56fd\u7684\u9996\u90fd\u662f\u54ea\u91cc"), (9, "?")], "item_id long, text string")
+    found = decontamination.contaminated(docs, bench).collect()
+    assert {(r.key, r.item, r.coverage) for r in found} == {(1, "7", 1.0), (3, "8", 1.0)}
+
+
 def test_url_rules_and_models(spark):
     urls = [f"http://good{k}.org/tidy/page{k}" for k in range(60)] + [f"http://bad{k}.biz/win-cash/{k}" for k in range(60)]
     odd = [None, "", "no address", "HTTP://A.Org?x=/y", "x://net/tidy/page", "x://net/win-cash/9", "x://sub.bad.org/win/a#f"]
