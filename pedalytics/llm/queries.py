@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalytics.llm import (
-    decontamination, jaccard_join, prefix_bpe, quality_model, quality_rules, site_lines, token_frames, toxicity,
-    url_filter,
+    alignment, decontamination, exact_copies, jaccard_join, prefix_bpe, quality_model, quality_rules, site_lines,
+    token_frames, toxicity, url_filter,
 )
+from pedalytics.llm.texts import stored
 from pedalytics.sources.workspace import table_path
 
 
@@ -100,3 +101,28 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that contain benchmark items, with the items they contain."""
     return decontamination.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark")).select(
         F.col("key").alias("doc_id"), F.col("item").cast("long").alias("item_id"), "coverage", "tiles")
+
+
+def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays for each text, and how many have it."""
+    state = table_path(spark, f"llm/texts-{uuid.uuid4().hex}")
+    return exact_copies.exact_copies(spark, f"{folder.rstrip('/')}/documents.parquet", state).select(
+        F.col("key").alias("doc_id"), F.col("kept.key").alias("keep_id"), F.col("n").alias("group_size"),
+        F.col("stays").alias("kept"), F.col("sha256").alias("text_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Align two tokenizers' tokens in every document, and weigh the links by their counts in all documents."""
+    names = tokenizers or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(names, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        spec = file.read()
+    with open(os.path.join(names, "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    aligned = alignment.align_tokens(table(spark, folder, "documents"), spec, model)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    kept = stored(aligned.select("key", "n_a", "n_b", "links", digest.alias("groups_sha256")), "alignment")
+    strength = alignment.link_strength(alignment.pair_counts(kept).toPandas())
+    n = F.size("links").cast("long")
+    return kept.select(F.col("key").alias("doc_id"), "n_a", "n_b", n.alias("n_groups"), n.alias("n_links"),
+                       strength("links").alias("s"), "groups_sha256").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "s.n_best", "s.count_sum", "groups_sha256")
