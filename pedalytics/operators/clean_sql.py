@@ -20,7 +20,7 @@ sales AS (
 catalogue AS (
     SELECT DISTINCT ON (product_key) product_key, subcategory_key, product_price, product_cost
     FROM product_lookup WHERE product_key IS NOT NULL
-    ORDER BY product_key, product_price DESC NULLS LAST, subcategory_key DESC NULLS LAST,
+    ORDER BY product_key, product_price DESC NULLS LAST, subcategory_key NULLS LAST,
              product_cost DESC NULLS LAST),
 customers AS (
     SELECT DISTINCT ON (customer_key) customer_key, annual_income

@@ -183,3 +183,18 @@ def feed_lateness_profile(m: SalesModel) -> DataFrame:
     return (m.raw("order_lines").where(F.col("order_date").isNotNull())
             .groupBy(late.cast("int").alias("lateness_days"))
             .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def column_profile(df: DataFrame, name: str) -> DataFrame:
+    """One row per column of ``df``: rows, NULL rows, distinct values and the rows of the most frequent
+    value. Values of all columns are counted in one pass."""
+    values = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                                 for c in df.columns))).alias("x")
+    counted = df.select(values).groupBy("x.column_name", "x.value").agg(F.count(F.lit(1)).alias("n"))
+    known = F.col("value").isNotNull()
+    found = counted.groupBy("column_name").agg(
+        F.sum("n").alias("total_rows"), F.sum(F.when(~known, F.col("n"))).alias("null_rows"),
+        F.count_if(known).alias("distinct_values"), F.max(F.when(known, F.col("n"))).alias("top_rows"))
+    columns = df.sparkSession.createDataFrame([(name, c) for c in df.columns], "table_name string, column_name string")
+    return columns.join(found, "column_name", "left").select("table_name", "column_name", *(
+        F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("total_rows", "null_rows", "distinct_values", "top_rows")))

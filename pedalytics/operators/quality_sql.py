@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB) for the data-quality audits."""
 
 from pedalytics.operators.clean_sql import with_prelude
+from pedalytics.sources.tables import SCHEMAS
 
 CUSTOMER_KEY_FREQUENCY = """
 SELECT customer_key, count(*) AS occurrences FROM customer_lookup GROUP BY customer_key
@@ -78,3 +79,15 @@ SELECT CAST(date_diff('day', order_date, CAST(loaded_at AS DATE)) AS INTEGER) AS
 FROM order_lines WHERE order_date IS NOT NULL
 GROUP BY 1
 """
+
+
+def column_profile(table: str, column: str) -> str:
+    """The profile of one column of a raw table."""
+    return f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS total_rows, count(*) - count({column}) AS null_rows,
+       count(DISTINCT {column}) AS distinct_values,
+       coalesce((SELECT max(n) FROM (SELECT count({column}) AS n FROM {table} GROUP BY {column})), 0) AS top_rows
+FROM {table}"""
+
+
+PROFILE_SALES_DATABASE = "\nUNION ALL".join(column_profile(t, f.name) for t, fields in SCHEMAS.items() for f in fields)

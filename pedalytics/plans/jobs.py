@@ -14,15 +14,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalytics.functions.measures import DEFAULT_INCOME_CUTS
-from pedalytics.operators import dimensions, marts, products, quality
+from pedalytics.operators import approx, dimensions, marts, products, quality, returned_goods
+from pedalytics.plans.mart import stored_model
 from pedalytics.sources import lookup_files
 from pedalytics.sources.sinks import materialize_table, register_view, write_bucketed
-from pedalytics.sources.tables import ORDER_LINES, load_model
+from pedalytics.sources.tables import DATABASE, ORDER_LINES, SCHEMAS, load_model
 from pedalytics.sources.workspace import table_path
 
 ORDER_LINE_COLUMNS = [f.name for f in ORDER_LINES.fields]
@@ -247,3 +249,41 @@ def customer_dimension_history(spark: SparkSession, tables_dir: str,
     m = load_model(spark, tables_dir)
     root = table_path(spark, "customer_history", out_root, tables_dir)
     return merge_customer_history_batches(spark, [m.raw("customer_lookup")], root)
+
+
+def sales_returns_cube(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Store sales and returns by year, country and category with every subtotal, for dashboards."""
+    return materialize_table(returned_goods.sales_returns_cube(stored_model(spark, tables_dir)),
+                             table_path(spark, "sales_returns_cube", out_root, tables_dir))
+
+
+def store_buyer_sketches(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Store a summary of each month's and category's buyers, from which any period can be answered."""
+    return materialize_table(approx.buyer_sketches(stored_model(spark, tables_dir)),
+                             table_path(spark, "buyer_sketches", out_root, tables_dir))
+
+
+def buyers_in_any_period(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Distinct buyers per category for every range of months, from the stored summaries."""
+    return approx.buyers_in_periods(store_buyer_sketches(spark, tables_dir, out_root))
+
+
+def store_database(spark: SparkSession, tables_dir: str, database: str, out_root: str | None = None) -> str:
+    """Store the seven raw tables unchanged in the catalog database ``database``, replacing those of an
+    earlier run. Returns the source under which every report can read them."""
+    if tables_dir == DATABASE + database:
+        raise ValueError("a database cannot be stored in itself")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    m = load_model(spark, tables_dir)
+    for name in SCHEMAS:
+        path = table_path(spark, f"databases/{database}/{name}", out_root)
+        m.raw(name).write.mode("overwrite").format("parquet").option("path", path).saveAsTable(f"`{database}`.{name}")
+    return DATABASE + database
+
+
+def profile_sales_database(spark: SparkSession, tables_dir: str, database: str = "sales_raw",
+                           out_root: str | None = None) -> DataFrame:
+    """Store the raw tables in ``database`` and profile every column there, as one row each."""
+    stored = load_model(spark, store_database(spark, tables_dir, database, out_root))
+    profiles = [quality.column_profile(stored.raw(name), name) for name in SCHEMAS]
+    return reduce(DataFrame.unionByName, profiles)

@@ -1,39 +1,76 @@
 """The sales mart: clean tables stored once, which the reports read.
 
-A mart belongs to one state of the raw tables, told by their sizes and times of
-change, and has a folder of its own. Its summary is written last and marks it as
-complete. A report thus never reads stale or half-written tables, and a run that
-fails leaves earlier marts as they are.
+Every build writes a fresh folder. When all its tables are complete, a small file
+is switched to name that folder and the state of the raw files it was made from.
+Builds at the same time never touch each other's files, and one that fails leaves
+the last complete mart in use. A report reads all its tables from one mart.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
+import logging
 import os
+import uuid
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalytics.sources.sinks import is_complete, materialize_table
-from pedalytics.sources.tables import SCHEMAS, SalesModel, load_model
+from pedalytics.sources.sinks import materialize_table
+from pedalytics.sources.tables import DATABASE, SCHEMAS, SalesModel, load_model, read_table
 from pedalytics.sources.workspace import table_path
 
+LOG = logging.getLogger(__name__)
+
 SOURCES = {"sales": "order_lines", "returns": "return_lines", "customers": "customer_lookup",
            "products": "product_lookup", "subcategories": "subcategory_lookup",
            "categories": "category_lookup", "territories": "territory_lookup"}
 
 
 def feed_state(spark: SparkSession, tables_dir: str) -> str:
-    """A short name for the present state of the raw tables' files."""
-    state = []
-    for name in sorted(SCHEMAS):
-        path = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(tables_dir, f"{name}.parquet"))
+    """A short name for the present state of the raw tables, told by each file's path, size and time."""
+    files = []
+    for name in SCHEMAS:
+        if tables_dir.startswith(DATABASE):
+            # A stored table's files have new names each time it is written.
+            files += read_table(spark, tables_dir, name).inputFiles()
+            continue
+        path = _path(spark, os.path.join(tables_dir, f"{name}.parquet"))
         store = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        if store.exists(path):
-            size = store.getContentSummary(path)
-            state.append((name, store.getFileStatus(path).getModificationTime(), size.getLength(),
-                          size.getFileCount()))
-    return hashlib.sha1(repr(state).encode()).hexdigest()[:16]
+        found = store.listFiles(path, True) if store.exists(path) else None
+        while found is not None and found.hasNext():
+            file = found.next()
+            files.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hashlib.sha1(repr(sorted(files)).encode()).hexdigest()[:16]
+
+
+def _path(spark: SparkSession, path: str):
+    return spark._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def _published(spark: SparkSession, root: str) -> dict[str, str] | None:
+    """The folder of the last complete mart under ``root`` and the state it was made from."""
+    path = _path(spark, f"{root}/current.json")
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(path):
+        return None
+    file = store.open(path)
+    try:
+        return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(file, "UTF-8"))
+    finally:
+        file.close()
+
+
+def _publish(spark: SparkSession, root: str, folder: str, state: str) -> None:
+    path = _path(spark, f"{root}/current.json")
+    file = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        file.write(bytearray(json.dumps({"folder": folder, "state": state}).encode()))
+    finally:
+        file.close()
 
 
 def _best(df: DataFrame, key: str, *order) -> DataFrame:
@@ -59,9 +96,12 @@ def _clean(m: SalesModel, table: str) -> DataFrame:
 
 
 def _build(spark: SparkSession, tables_dir: str, out_root: str | None) -> str:
-    root = f"{table_path(spark, 'mart', out_root, tables_dir)}/{feed_state(spark, tables_dir)}"
-    if is_complete(spark, f"{root}/summary"):
-        return root
+    """The folder of a mart of the present raw tables, built if there is none."""
+    marts, state = table_path(spark, "mart", out_root, tables_dir), feed_state(spark, tables_dir)
+    current = _published(spark, marts)
+    if current and current["state"] == state:
+        return current["folder"]
+    root = f"{marts}/{uuid.uuid4().hex}"
     m, summary = load_model(spark, tables_dir), None
     for table, source in SOURCES.items():
         sales = table == "sales"
@@ -77,6 +117,7 @@ def _build(spark: SparkSession, tables_dir: str, out_root: str | None) -> str:
                             kept.alias("rows_stored"))
         summary = row if summary is None else summary.unionByName(row)
     materialize_table(summary.coalesce(1), f"{root}/summary")
+    _publish(spark, marts, root, state)
     return root
 
 
@@ -87,6 +128,21 @@ def refresh_sales_mart(spark: SparkSession, tables_dir: str, out_root: str | Non
 
 
 def stored_model(spark: SparkSession, tables_dir: str) -> SalesModel:
-    """A model whose clean sales lines come from the mart, which the first use builds."""
-    return load_model(spark, tables_dir,
-                      stored_sales=lambda: spark.read.parquet(f"{_build(spark, tables_dir, None)}/sales"))
+    """A model whose clean tables come from the mart, which the first use builds.
+
+    If changed raw tables cannot be read, the last complete mart stays in use."""
+    found: list[str] = []
+
+    def stored(table: str) -> DataFrame:
+        if not found:
+            try:
+                found.append(_build(spark, tables_dir, None))
+            except (PySparkException, Py4JJavaError) as error:
+                current = _published(spark, table_path(spark, "mart", None, tables_dir))
+                if current is None:
+                    raise
+                LOG.warning("reports read the last complete mart, since a new one failed: %s", error)
+                found.append(current["folder"])
+        return spark.read.parquet(f"{found[0]}/{table}")
+
+    return load_model(spark, tables_dir, stored=stored)

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pedalytics.functions.measures import DEFAULT_INCOME_CUTS, Period
 from pedalytics.operators import (
-    addons, approx, baskets, clustering, customers, forecast, inventory, marts, markets,
-    products, quality, retention, summary, trends,
+    addons, approx, baskets, bundles, clustering, customers, forecast, growth, inventory, journeys,
+    marts, markets, products, quality, retention, returned_goods, summary, trends,
 )
 from pedalytics.plans.mart import stored_model
 
@@ -417,3 +417,45 @@ def stock_to_order_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def return_lag_by_subcategory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly returns against sales of the same subcategory and territory in earlier months."""
     return retention.return_lag_by_subcategory(stored_model(spark, tables_dir))
+
+
+# Bundles, growth and what customers do next ---------------------------------------------
+def product_bundle_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products bought in one order, with how much more often than by chance."""
+    return bundles.product_bundle_pairs(stored_model(spark, tables_dir))
+
+
+def cross_sell_offers(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The best add-ons to offer each customer who owns only cycles."""
+    return bundles.cross_sell_offers(stored_model(spark, tables_dir), k)
+
+
+def like_for_like_growth(spark: SparkSession, tables_dir: str, months: int = 12) -> DataFrame:
+    """Revenue per country and subcategory against the same months a year before."""
+    return growth.like_for_like_growth(stored_model(spark, tables_dir), months)
+
+
+def revenue_by_income_at_purchase(spark: SparkSession, tables_dir: str,
+                                  cuts: Sequence[float] = DEFAULT_INCOME_CUTS) -> DataFrame:
+    """Cycle revenue per buyer by the income customers had when they bought."""
+    return growth.revenue_by_income_at_purchase(stored_model(spark, tables_dir), cuts)
+
+
+def unusual_return_rates(spark: SparkSession, tables_dir: str, weight: int = 5, limit: float = 1.5) -> DataFrame:
+    """Products returned far more often than their category, weighed by volume."""
+    return returned_goods.unusual_return_rates(stored_model(spark, tables_dir), weight, limit)
+
+
+def repurchase_prediction(spark: SparkSession, tables_dir: str, horizon_days: int = 60) -> DataFrame:
+    """Each customer's chance of buying again within the horizon, learned only from earlier sales."""
+    return journeys.repurchase_prediction(stored_model(spark, tables_dir), horizon_days)
+
+
+def paths_after_first_cycle(spark: SparkSession, tables_dir: str, max_steps: int = 3, min_pct: int = 5) -> DataFrame:
+    """What customers buy after their first cycle, in which order and how soon."""
+    return journeys.paths_after_first_cycle(stored_model(spark, tables_dir), max_steps, min_pct)
+
+
+def new_cycle_buyer_origin(spark: SparkSession, tables_dir: str, launch_year: int = 2020) -> DataFrame:
+    """Whether buyers of newly launched cycles already owned one."""
+    return journeys.new_cycle_buyer_origin(stored_model(spark, tables_dir), launch_year)

@@ -40,12 +40,6 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether the last write of the table at ``path`` finished."""
-    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
-
-
 def write_bucketed(df: DataFrame, name: str, key: str, buckets: int, path: str) -> DataFrame:
     """Store ``df`` as catalog table ``name`` in ``buckets`` buckets by ``key``, each
     bucket sorted by ``key``, so later joins and aggregates on ``key`` need no shuffle."""

@@ -111,8 +111,16 @@ PRIMARY_SUBCATEGORIES = (1, 2, 3)
 BROADCAST_MAX_ROWS = 100_000
 
 
+#: Marks a source of raw tables as a catalog database instead of a folder.
+DATABASE = "database:"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one raw table, ``<tables_dir>/<name>.parquet``, with its declared schema."""
+    """Read one raw table with its declared schema: ``<tables_dir>/<name>.parquet``, or the table
+    ``name`` of a catalog database if ``tables_dir`` is ``database:<its name>``."""
+    if tables_dir.startswith(DATABASE):
+        return spark.table(f"`{tables_dir.removeprefix(DATABASE)}`.{name}").select(
+            *(F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields))
     path = os.path.join(tables_dir, f"{name}.parquet")
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
@@ -130,14 +138,18 @@ class SalesModel:
     tables_dir: str
     primary_subcategories: tuple[int, ...] = PRIMARY_SUBCATEGORIES
     broadcast_max_rows: int = BROADCAST_MAX_ROWS
-    #: Gives the stored clean sales lines; without it they are made from the raw feed.
-    stored_sales: Callable[[], DataFrame] | None = None
+    #: Gives a stored clean table by its name; without it they are made from the raw feeds.
+    stored: Callable[[str], DataFrame] | None = None
     _cache: dict = field(default_factory=dict, repr=False)
 
     # raw feeds -------------------------------------------------------------
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
+    def _lookup(self, name: str, stored: str) -> DataFrame:
+        """A table that needs no cleaning: as stored, or else the raw one."""
+        return self.raw(name) if self.stored is None else self.stored(stored).select(*SCHEMAS[name].names)
+
     def small(self, name: str, df: DataFrame | None = None) -> DataFrame:
         """A lookup (or a relation derived from it) hinted for broadcast if the raw table is small.
 
@@ -160,8 +172,8 @@ class SalesModel:
         rows are hash-partitioned by the key first and de-duplicated after the
         exchange, in parallel.
         """
-        if "sales" not in self._cache and self.stored_sales is not None:
-            self._cache["sales"] = self.stored_sales().select(
+        if "sales" not in self._cache and self.stored is not None:
+            self._cache["sales"] = self.stored("sales").select(
                 "order_number", "order_line_item", "order_date", "stock_date", "product_key",
                 "customer_key", "territory_key", "order_quantity")
         if "sales" not in self._cache:
@@ -179,17 +191,22 @@ class SalesModel:
     @property
     def returns(self) -> DataFrame:
         """Every return record; returns carry no identifier, so repeats are real."""
-        return self.raw("return_lines")
+        return self._lookup("return_lines", "returns")
 
     @property
     def catalogue(self) -> DataFrame:
         """One row per product_key: the row with the larger price (NULL loses).
 
-        Ties between differing rows are broken by the larger subcategory_key and
+        Ties between differing rows are broken by the smaller subcategory_key and
         then the larger cost, so the choice is deterministic.
         """
+        if "catalogue" not in self._cache and self.stored is not None:
+            products = self.stored("products").where(F.col("product_key").isNotNull())
+            self._cache["catalogue"] = self.small("product_lookup", products.select(
+                "product_key", "subcategory_key", "product_price", "product_cost"))
         if "catalogue" not in self._cache:
-            best = F.max(F.struct("product_price", "subcategory_key", "product_cost")).alias("b")
+            smaller = (-F.col("subcategory_key")).alias("smaller")
+            best = F.max(F.struct("product_price", smaller, "product_cost", "subcategory_key")).alias("b")
             cat = (self.raw("product_lookup")
                    .where(F.col("product_key").isNotNull())
                    .groupBy("product_key").agg(best)
@@ -199,15 +216,15 @@ class SalesModel:
 
     @property
     def subcategories(self) -> DataFrame:
-        return self.small("subcategory_lookup")
+        return self.small("subcategory_lookup", self._lookup("subcategory_lookup", "subcategories"))
 
     @property
     def categories(self) -> DataFrame:
-        return self.small("category_lookup")
+        return self.small("category_lookup", self._lookup("category_lookup", "categories"))
 
     @property
     def territories(self) -> DataFrame:
-        return self.small("territory_lookup")
+        return self.small("territory_lookup", self._lookup("territory_lookup", "territories"))
 
     @property
     def customers(self) -> DataFrame:
@@ -216,6 +233,9 @@ class SalesModel:
         Keys are nearly unique, so rows are partitioned by key before the
         aggregate rather than pre-aggregated map-side.
         """
+        if "customers" not in self._cache and self.stored is not None:
+            self._cache["customers"] = (self.stored("customers").where(F.col("customer_key").isNotNull())
+                                        .select("customer_key", "annual_income"))
         if "customers" not in self._cache:
             self._cache["customers"] = (
                 self.raw("customer_lookup")

@@ -1,6 +1,8 @@
 """Results worked out by hand on a few made-up sales."""
 
 import datetime as dt
+import os
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 import pytest
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pedalytics.functions.measures import exact_ratio, markup_whole
 from pedalytics.operators import retention
-from pedalytics.plans import mart
+from pedalytics.plans import mart, reports
 from pedalytics.sources import lookup_files
 from pedalytics.sources.tables import SCHEMAS, load_model
 
@@ -55,6 +57,25 @@ def test_mart_counts_and_follows_its_source(spark, tables, out_root):
     assert again["returns"] == 3
 
 
+def test_a_failed_build_leaves_the_last_mart_in_use(spark, tables):
+    assert reports.customer_cohort_retention(spark, tables).count() == 3
+    broken = f"{tables}/order_lines.parquet/part-broken.parquet"
+    with open(broken, "wb") as file:
+        file.write(b"not parquet")
+    with pytest.raises(Exception):
+        mart.refresh_sales_mart(spark, tables)
+    assert reports.customer_cohort_retention(spark, tables).count() == 3
+
+
+def test_builds_at_once_keep_apart_and_a_new_folder_time_changes_nothing(spark, tables, out_root):
+    with ThreadPoolExecutor(2) as pool:
+        found = list(pool.map(lambda _: mart.refresh_sales_mart(spark, tables, f"{out_root}/mart").collect(), range(2)))
+    assert sorted(found[0]) == sorted(found[1]) and len(found[0]) == 7
+    before = mart.feed_state(spark, tables)
+    os.utime(f"{tables}/order_lines.parquet", (1, 1))
+    assert mart.feed_state(spark, tables) == before
+
+
 def test_exact_rounding(spark):
     row = spark.range(1).select(
         markup_whole(F.lit(Decimal("3426.24")), F.lit(Decimal("2752.00"))).alias("half"),

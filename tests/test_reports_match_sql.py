@@ -7,13 +7,22 @@ keys) and over sf0.01.
 import pytest
 
 from pedalytics.operators import (
-    addons_sql, baskets_sql, customers_sql, inventory_sql, markets_sql, products_sql,
-    quality_sql, trends_sql,
+    addons_sql, baskets_sql, bundles_sql, customers_sql, growth_sql, inventory_sql, journeys_sql,
+    markets_sql, products_sql, quality_sql, returned_goods_sql, trends_sql,
 )
 from pedalytics.plans import jobs, jobs_sql, reports
 from tests.frames import assert_same_rows, data_dir
 
 CASES = [
+    ("product_bundle_pairs", reports.product_bundle_pairs, bundles_sql.PRODUCT_BUNDLE_PAIRS),
+    ("cross_sell_offers", reports.cross_sell_offers, bundles_sql.CROSS_SELL_OFFERS),
+    ("sales_returns_cube", jobs.sales_returns_cube, returned_goods_sql.SALES_RETURNS_CUBE),
+    ("unusual_return_rates", reports.unusual_return_rates, returned_goods_sql.UNUSUAL_RETURN_RATES),
+    ("like_for_like_growth", reports.like_for_like_growth, growth_sql.LIKE_FOR_LIKE_GROWTH),
+    ("revenue_by_income_at_purchase", reports.revenue_by_income_at_purchase, growth_sql.REVENUE_BY_INCOME_AT_PURCHASE),
+    ("paths_after_first_cycle", reports.paths_after_first_cycle, journeys_sql.PATHS_AFTER_FIRST_CYCLE),
+    ("new_cycle_buyer_origin", reports.new_cycle_buyer_origin, journeys_sql.NEW_CYCLE_BUYER_ORIGIN),
+    ("profile_sales_database", jobs.profile_sales_database, quality_sql.PROFILE_SALES_DATABASE),
     ("order_basket_size", reports.order_basket_size, baskets_sql.ORDER_BASKET_SIZE),
     ("stock_to_order_days", reports.stock_to_order_days, inventory_sql.STOCK_TO_ORDER_DAYS),
     ("feed_lateness_profile", reports.feed_lateness_profile, quality_sql.FEED_LATENESS_PROFILE),
