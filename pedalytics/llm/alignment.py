@@ -38,6 +38,9 @@ from pedalytics.llm.texts import slices
 #: Text aligned at once inside a task; a longer text still goes through whole.
 ALIGNED_BYTES = 1 << 19
 
+#: Links weighed at once inside a task.
+LINKS = 200_000
+
 #: Splits a text into the pieces that a byte-level vocabulary encodes separately.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -246,14 +249,18 @@ def link_strength(counts: pd.DataFrame):
     np.maximum.at(highest, b, n)
     best = n == highest[b]
 
-    @F.arrow_udf("n_best long, count_sum long")
-    def strength(links: pa.Array) -> pa.Array:
+    def weigh(links: pa.Array) -> list[np.ndarray]:
         pairs = links.flatten()
         a, b = (pairs.field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in (0, 1))
         at = np.searchsorted(code, (a << 32) | b)
-        sizes = links.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        ends = np.cumsum(sizes)
-        sums = (np.r_[0, np.cumsum(v[at])] for v in (best.astype(np.int64), n))
-        return pa.StructArray.from_arrays([pa.array(s[ends] - s[ends - sizes]) for s in sums], ["n_best", "count_sum"])
+        ends = np.r_[0, np.cumsum(links.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]
+        return [np.diff(np.r_[0, np.cumsum(v[at])][ends]) for v in (best, n)]
+
+    @F.arrow_udf("n_best long, count_sum long")
+    def strength(links: pa.Array) -> pa.Array:
+        group = np.cumsum(links.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)) // LINKS
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(links)]
+        parts = [weigh(links.slice(lo, hi - lo)) for lo, hi in pairwise(cuts)]
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(p)) for p in zip(*parts, strict=True)], ["n_best", "count_sum"])
 
     return strength

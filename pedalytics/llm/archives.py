@@ -82,7 +82,13 @@ def read_arc(file, name: str = "") -> Iterator[ArcRecord]:
 
 
 def record_id(path: str, place: int) -> str:
-    return f"<urn:uuid:{uuid.uuid5(NAMESPACE, f'{path.rsplit("/", 1)[-1]}#{place}')}>"
+    return f"<urn:uuid:{uuid.uuid5(NAMESPACE, f"{path}#{place}")}>"
+
+
+def warc_name(path: str) -> str:
+    """The name of the WARC file for an ARC file; files of one name in different folders keep apart."""
+    name = path.rsplit("/", 1)[-1].removesuffix(".gz").removesuffix(".arc")
+    return f"{name}-{hashlib.sha1(path.encode()).hexdigest()[:12]}.warc.gz"
 
 
 def warc_date(date: str) -> str:
@@ -123,7 +129,8 @@ def convert(spark: SparkSession, arc_files: DataFrame, folder: str, least_bytes:
 
     Among equal payloads the record with the largest ``prefer`` keeps it: an expression over url,
     date and http (the HTTP header), by default the date."""
-    index = stored(arc_files.select("path").repartition(max(1, arc_files.count())).mapInArrow(
+    archives = max(1, arc_files.count())
+    index = stored(arc_files.select("path").repartition(archives).mapInArrow(
         _list_records, "path string, place long, url string, date string, http string, size long, digest string"), "records")
     ranked = index.select("*", F.struct((F.col("date") if prefer is None else prefer).alias("by"), "path", "place", "url", "date").alias("me"))
     keepers = (ranked.where(F.col("size") >= least_bytes).groupBy("digest")
@@ -141,9 +148,8 @@ def convert(spark: SparkSession, arc_files: DataFrame, folder: str, least_bytes:
         def finish() -> str:
             out.close()
             source.close()
-            name = path.rsplit("/", 1)[-1].removesuffix(".gz").removesuffix(".arc") + ".warc.gz"
-            store.move(own, f"{base}/{name}")
-            return f"{folder.rstrip('/')}/{name}"
+            store.move(own, f"{base}/{warc_name(path)}")
+            return f"{folder.rstrip('/')}/{warc_name(path)}"
 
         for batch in batches:
             done = []
@@ -164,7 +170,7 @@ def convert(spark: SparkSession, arc_files: DataFrame, folder: str, least_bytes:
             yield pa.RecordBatch.from_pydict({"path": [finish()]})
 
     return stored(plan.join(index.select("path", "place", "date"), ["path", "place"], "left")
-                  .repartition("path").sortWithinPartitions("path", "place").mapInArrow(write, "path string"), "warc_files")
+                  .repartition(archives, "path").sortWithinPartitions("path", "place").mapInArrow(write, "path string"), "warc_files")
 
 
 def _converted(path: str, record: ArcRecord, digest: str, refers: dict | None) -> bytes:

@@ -25,8 +25,11 @@ from pyspark.sql import functions as F
 from pedalytics.llm.texts import stored
 from pedalytics.sources.tables import fits_broadcast
 
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STORE = "spark.sql.streaming.stateStore.providerClass"
+#: Where the stream keeps its state: on disk, without space set aside ahead of its use.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 #: White space that is not a single space already.
 LOOSE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
@@ -52,8 +55,9 @@ def remember(spark: SparkSession, path: str, state: str, key: str = "doc_id", te
     """Add the files at ``path`` that the state in folder ``state`` has not seen yet."""
     schema = spark.read.parquet(path).schema
     folder, name = path.rstrip("/").rsplit("/", 1)
-    before = spark.conf.get(STORE)
-    spark.conf.set(STORE, ON_DISK)
+    before = {setting: spark.conf.get(setting, None) for setting in STATE_SETTINGS}
+    for setting, value in STATE_SETTINGS.items():
+        spark.conf.set(setting, value)
     try:
         # As a pattern, the name may be that of a single file as well.
         rows = spark.readStream.schema(schema).parquet(f"{folder}/{{{name}}}")
@@ -62,7 +66,11 @@ def remember(spark: SparkSession, path: str, state: str, key: str = "doc_id", te
         (entries.writeStream.format("noop").outputMode("update").option("checkpointLocation", state)
          .trigger(availableNow=True).start().awaitTermination())
     finally:
-        spark.conf.set(STORE, before)
+        for setting, value in before.items():
+            if value is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, value)
 
 
 def remembered(spark: SparkSession, state: str) -> DataFrame:

@@ -63,7 +63,7 @@ def _sketches(batches: Iterable[pa.RecordBatch], width: int, percent: int) -> It
     number it needs), which ones do not, and which shared ones it is the first to have."""
     hashes = Cache(word_hash)
     for batch in batches:
-        for part in slices(batch, "text", 8 << 20):
+        for part in slices(batch, "text", 2 << 20):
             sets = [shingles(t, width, hashes) for t in part.column("text").to_pylist()]
             digests = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
             first = {d: k for k, d in reversed(list(enumerate(digests)))}

@@ -15,13 +15,12 @@ from __future__ import annotations
 
 import base64
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import functions as F
 
 from pedalytics.llm.texts import Cache, text_function
 
@@ -39,10 +38,11 @@ class Vocabulary:
         self.tokens = list(tokens)
         self.ranks = {t: k for k, t in enumerate(self.tokens)}
         self.longest = max(map(len, self.tokens), default=1)
-        self.follows: dict[tuple[int, int], bool] = Cache(self._follows, 300_000)
+        #: Whether a token (the key's remainder) may come right after another (the key's quotient).
+        self.follows: dict[int, bool] = Cache(self._follows, 200_000)
         self.whole: dict[int, bool] = Cache(lambda t: self.merge(self.tokens[t]) == [t])
         self.edges: dict[int, tuple[list[int], list[int]]] = Cache(self._edges)
-        self.beginnings: dict[bytes, int] = Cache(self._ends)
+        self.beginnings: dict[bytes, int] = Cache(self._ends, 80_000)
 
     def merge(self, data: bytes, until: int = 1) -> list[int]:
         """Encode by joining the neighbours of lowest rank until none join (or ``until`` are left):
@@ -64,12 +64,13 @@ class Vocabulary:
         left, right = self.merge(self.tokens[token], until=2)
         return [*self.edges[left][0], token], [*self.edges[right][1], token]
 
-    def _follows(self, pair: tuple[int, int]) -> bool:
+    def _follows(self, pair: int) -> bool:
         """Whether merging both tokens' bytes never joins anything across their border.
 
         Merges happen in order of rank, so an edge token gives way when the next one's rank is due.
         Until then it could join its neighbour over the border. Of equal ranks the left goes first."""
-        left, right, never = self.edges[pair[0]][1], self.edges[pair[1]][0], len(self.tokens)
+        never = len(self.tokens)
+        left, right = self.edges[pair // never][1], self.edges[pair % never][0]
         i = j = 0
         while True:
             left_due = left[i + 1] if i + 1 < len(left) else never
@@ -104,14 +105,14 @@ class PieceEncoding:
     def last_token(self, end: int) -> int:
         """The token that ends the encoding of the first ``end`` bytes; shorter prefixes have theirs."""
         v, data, last = self.vocabulary, self.data, self.last
-        ranks, follows, start = v.ranks, v.follows, end - v.longest
+        ranks, follows, start, size = v.ranks, v.follows, end - v.longest, len(v.tokens)
         if start <= 0:
             token, start = ranks.get(data[:end]), 1
             if token is not None and v.whole[token]:
                 return token
         for k in range(start, end):
             token = ranks.get(data[k:end])
-            if token is not None and follows[last[k - 1], token]:
+            if token is not None and follows[last[k - 1] * size + token]:
                 return token
         raise ValueError(f"the vocabulary lacks the byte {data[end - 1]}")
 
@@ -157,8 +158,8 @@ class Encoder:
 
     def __init__(self, tokens: Iterable[bytes], pieces: str = PIECES):
         self.vocabulary, self.pieces = Vocabulary(tokens), regex.compile(pieces)
-        self.known = Cache(self._piece, 150_000)
-        self.after_space = Cache(self._spaced, 200_000)
+        self.known = Cache(self._piece, 40_000)
+        self.after_space = Cache(self._spaced, 150_000)
 
     def _piece(self, piece: str) -> bytes:
         ids = self.vocabulary.encode_piece(piece.encode("utf-8", "replace"))
@@ -166,7 +167,7 @@ class Encoder:
 
     def _spaced(self, word: str) -> bytes:
         if word.isalpha():
-            return self.known[" " + word]
+            return self._piece(" " + word)
         if not word or word[0].isspace() or word[-1].isspace():
             raise LooseSpace
         return self._pieces(" " + word)
@@ -212,13 +213,16 @@ def encode_column(ranks: bytes, pieces: str = PIECES):
     return text_function(start, "binary")
 
 
-def decode_column(ranks: bytes):
-    """A column function: ids as made by :func:`encode_column` back to the text's bytes."""
+def round_trip_column(ranks: bytes, pieces: str = PIECES):
+    """A column function: text to its ids, as :func:`encode_column` makes them, and the bytes they decode to."""
+    def start():
+        own = encoder(ranks, pieces)
+
+        def both(texts: list[str]) -> pa.Array:
+            ids = list(map(own.encode, texts))
+            return pa.StructArray.from_arrays(
+                [pa.array(ids, pa.binary()), pa.array(map(own.decode, ids), pa.binary())], ["ids", "decoded"])
 
-    @F.arrow_udf("binary")
-    def decode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = encoder(ranks)
-        for array in arrays:
-            yield pa.array((own.decode(ids.as_py()) for ids in array), pa.binary())
+        return both
 
-    return decode
+    return text_function(start, "ids binary, decoded binary")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,15 +30,19 @@ def held_out() -> F.Column:
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 
 
-def labelled_documents(spark: SparkSession, folder: str, label: str) -> DataFrame:
-    """doc_id, text and ``label`` of the labelled documents that models may learn from."""
-    labels = table(spark, folder, "labels").select("doc_id", label).where(~held_out() & F.col(label).isNotNull())
-    return table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
+def labelled_documents(spark: SparkSession, folder: str, label: str, most: dict[int, int]) -> DataFrame:
+    """doc_id, text and ``label`` of documents that models may learn from: at most ``most[k]`` with label k.
+
+    They are drawn from the labels alone. That short list goes to the documents, so no text is shuffled
+    to find them."""
+    labels = table(spark, folder, "labels").select("doc_id", label).where(~held_out())
+    drawn = [labels.where(F.col(label) == k).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for k, n in most.items()]
+    return table(spark, folder, "documents").select("doc_id", "text").join(F.broadcast(reduce(DataFrame.union, drawn)), "doc_id")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity, with the spans that make it toxic."""
-    field = toxicity.learn_field(labelled_documents(spark, folder, "toxic"))
+    field = toxicity.learn_field(labelled_documents(spark, folder, "toxic", {1: 500, 0: 1000}))
     found = table(spark, folder, "documents").select(
         "doc_id", held_out().alias("held_out"), toxicity.toxic_spans(field)("text").alias("found"))
     return found.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.7).cast("int").alias("predicted"),
@@ -52,7 +57,7 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for quality with the additive model."""
-    model = quality_model.learn_quality(labelled_documents(spark, folder, "quality"))
+    model = quality_model.learn_quality(labelled_documents(spark, folder, "quality", {1: 9_000, 0: 3_000}))
     scored = table(spark, folder, "documents").select(
         "doc_id", held_out().alias("held_out"), quality_model.quality_score(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -72,9 +77,9 @@ def token_files(spark: SparkSession, folder: str, tokenizers: str | None = None)
 def byte_pair_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every document to byte-pair ids and decode the ids, as digests of both."""
     ranks = prefix_bpe.read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    encoded = table(spark, folder, "documents").select("doc_id", prefix_bpe.encode_column(ranks)("text").alias("ids"))
-    return encoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2(prefix_bpe.decode_column(ranks)("ids"), 256).alias("decoded_sha256"))
+    both = table(spark, folder, "documents").select("doc_id", prefix_bpe.round_trip_column(ranks)("text").alias("x"))
+    return both.select("doc_id", (F.length("x.ids") / 4).cast("long").alias("n_tokens"), F.sha2("x.ids", 256).alias("ids_sha256"),
+                       F.sha2("x.decoded", 256).alias("decoded_sha256"))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,9 +6,9 @@ host. With a ratio r, a host has at most (its mean lines a page) / r such lines,
 the list that pages are compared with stays short however many pages there are.
 
 The lines of an article that a site carries in many slightly different versions are
-no boilerplate. Each text has a sketch, the least hash of its runs of three words,
-which versions of one article mostly share and other pages do not. A line counts
-only if more than a quarter of the texts that hold it differ by their sketches.
+no boilerplate. Nearly all of such a text is shared, while a page with content of its
+own has something besides the lines that it shares. A line counts only if more than a
+quarter of the texts that hold it are pages of the second kind.
 
 Results for odd rows: a null text stays null, and a page that holds only boilerplate
 stays as it is. Pages without a host belong to no site and stay as they are. Copies
@@ -26,26 +26,36 @@ from pedalytics.llm.texts import stored
 WORD_CHAR = r"[^\x20\x09-\x0D]"
 
 
+#: Texts of one site that are shared beyond this are versions of each other: two of them are 80 per cent alike.
+SHARED_IN_VERSIONS = 8 / 9
+
+
 def _texts(pages: DataFrame, host: str, text: str) -> DataFrame:
-    """(site, digest, sketch, lines): the different texts of each host, with their lines' hashes."""
+    """(site, digest, lines): the different texts of each host, with their lines' hashes and lengths."""
     known = pages.select(F.col(host).alias("site"), F.col(text).alias("text")).where("site is not null and text is not null")
-    split = known.select("site", F.xxhash64("text").alias("digest"), F.split("text", r"[\x20\x09-\x0D]+").alias("words"),
-                         F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD_CHAR)).alias("lines"))
-    runs = F.transform("words", lambda word, k: F.xxhash64(word, F.get("words", k + 1), F.get("words", k + 2)))
-    return split.select("site", "digest", F.array_min(runs).alias("sketch"),
-                        F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line))).alias("lines")).distinct()
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD_CHAR))
+    described = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("line"), F.length(line).alias("length")))
+    return known.select("site", F.xxhash64("text").alias("digest"), F.array_distinct(described).alias("lines")).distinct()
 
 
 def boilerplate(pages: DataFrame, host: str, text: str, ratio: float = 0.01, least_pages: int = 5) -> DataFrame:
     """Per host, the hashes of the lines in more than ``ratio`` of its different texts and in ``least_pages``."""
     texts = stored(_texts(pages, host, text), "site-texts")
-    holding = (texts.select("site", "sketch", F.explode("lines").alias("line"))
-               .groupBy("site", "line", "sketch").agg(F.count("*").alias("n"))
-               .groupBy("site", "line").agg(F.sum("n").alias("holding"), F.count("*").alias("sketches"))
-               .where((F.col("holding") >= least_pages) & (4 * (F.col("sketches") - 1) > F.col("holding"))))
     total = texts.groupBy("site").agg(F.count("*").alias("total"))
-    return (holding.join(total, "site").where(F.col("holding") > ratio * F.col("total"))
-            .groupBy("site").agg(F.collect_list("line").alias("dropped")))
+    holding = (texts.select("site", F.explode("lines.line").alias("line")).groupBy("site", "line").agg(F.count("*").alias("n"))
+               .where(F.col("n") >= least_pages))
+    shared = stored(holding.join(total, "site").where(F.col("n") > ratio * F.col("total"))
+                    .groupBy("site").agg(F.collect_list("line").alias("shared")), "shared-lines")
+
+    def length(lines: Column | str) -> Column:
+        return F.aggregate(lines, F.lit(0), lambda sum_, x: sum_ + x["length"])
+
+    among = F.filter("lines", lambda x: F.array_contains("shared", x["line"]))
+    has_own = length("among") <= SHARED_IN_VERSIONS * length("lines")
+    return (texts.join(shared, "site").select("site", "lines", among.alias("among"))
+            .select("site", has_own.alias("has_own"), F.explode("among.line").alias("line"))
+            .groupBy("site", "line").agg(F.count("*").alias("n"), F.count_if("has_own").alias("own"))
+            .where(4 * F.col("own") > F.col("n")).groupBy("site").agg(F.collect_list("line").alias("dropped")))
 
 
 def without_boilerplate(pages: DataFrame, host: str = "source", text: str = "text", ratio: float = 0.01,

@@ -23,12 +23,13 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER_ASCII = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
 #: Text handled at once inside a task; a longer text still goes through whole.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a record batch into runs of rows with about ``limit`` bytes of ``column`` each,
-    so that a task's memory does not depend on how long the texts of a batch are."""
+    so that a task's memory does not depend on how long the texts of a batch are. Arrow then gives
+    back what the batch took, since Python workers live on between tasks."""
     if not batch.num_rows:
         return
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -36,10 +37,16 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
     starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
     for lo, hi in zip(starts, np.r_[starts[1:], batch.num_rows], strict=True):
         yield batch.slice(lo, hi - lo)
+    pa.default_memory_pool().release_unused()
+
+
+LONG_KEY = 100
 
 
 class Cache(dict):
-    """Remembers ``make(key)`` for the last ``limit`` to ``2 * limit`` keys that were asked for."""
+    """Remembers ``make(key)`` for the last ``limit`` to ``2 * limit`` keys that were asked for.
+
+    Texts over :data:`LONG_KEY` characters are rare and made anew each time, so a cache has bounded size."""
 
     def __init__(self, make, limit: int = 100_000):
         super().__init__()
@@ -49,6 +56,8 @@ class Cache(dict):
         value = self.older.get(key)
         if value is None:
             value = self.make(key)
+            if isinstance(key, (str, bytes)) and len(key) > LONG_KEY:
+                return value
         if len(self) >= self.limit:
             self.older = dict(self)
             self.clear()

@@ -41,8 +41,9 @@ def storage(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
-#: Letters and ASCII marks after them are encoded apart (an apostrophe may begin a contraction).
-LETTERS_THEN_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
+#: Letters and ASCII marks after them are encoded apart (an apostrophe may begin a contraction). The
+#: letter İ becomes two characters in lower case, and the second joins the marks after it.
+LETTERS_THEN_MARKS = re.compile(r"([^\W\d_]*[^\W\d_İ])([!-&(-/:-@\[-`{-~]+)")
 
 
 class FrameWriter:

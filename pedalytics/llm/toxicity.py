@@ -124,25 +124,21 @@ def sweep(steps: np.ndarray) -> np.ndarray:
     return out.transpose(0, 2, 1).reshape(2, -1)[:, :n]
 
 
-def fit_field(texts: Sequence[str], toxic: Sequence[bool], width: int = 24, rounds: int = 30,
-              rate: float = 0.3, decay: float = 1e-5, drop: float = 0.02, seed: int = 7) -> Field:
-    """Fit by gradient ascent, and drop weights under ``drop``, on windows of ``width`` words: up to 8 labelled toxic
-    words a text with their neighbours, and 4 windows from anywhere in it."""
-    marks, rng = label_words(texts, toxic), np.random.default_rng(seed)
+def fit_field(texts: Sequence[str], toxic: Sequence[bool], rounds: int = 20, rate: float = 0.3, decay: float = 1e-5,
+              drop: float = 0.02, weight: float = 3) -> Field:
+    """Fit by gradient ascent on every word of the texts, and drop weights under ``drop``.
+
+    Toxic words are rare, so each counts as ``weight`` words."""
+    marks = label_words(texts, toxic)
     is_marked = Cache(lambda w: any(f in marks for f in features(w)))
     words_in, states = [], []
     for text, is_toxic in zip(texts, toxic, strict=True):
         words = WORD.findall(text)
-        if not words:
-            continue
-        hit = np.array([is_marked[w] for w in words]) & bool(is_toxic)
-        centres = rng.permutation(np.flatnonzero(hit))[:8]
-        at = np.r_[centres - rng.integers(0, width, len(centres)), rng.integers(0, len(words), 4)]
-        for a in at:
-            a = max(0, min(int(a), len(words) - width))
-            if not is_toxic or hit[a:a + width].any():
-                words_in.append(words[a:a + width])
-                states.append(hit[a:a + width])
+        hit = np.array([is_marked[w] for w in words], bool) & bool(is_toxic)
+        # A toxic text without a marked word would teach that its toxic words are clean.
+        if words and (hit.any() or not is_toxic):
+            words_in.append(words)
+            states.append(hit)
     bias, steps = -2.0, np.zeros((2, 2))
     if not words_in:
         return Field({}, -12.0, steps)
@@ -159,7 +155,7 @@ def fit_field(texts: Sequence[str], toxic: Sequence[bool], width: int = 24, roun
     power, bias_power, step_power = np.full(len(weights), 1e-8), 1e-8, np.full((2, 2), 1e-8)
     for _ in range(rounds):
         p = forward_backward((weights[flat].sum(axis=1) + bias)[kind], starts, steps)
-        miss = np.bincount(kind, truth - p, minlength=len(flat))
+        miss = np.bincount(kind, (truth - p) * np.where(truth > 0, weight, 1), minlength=len(flat))
         slope = np.bincount(flat.ravel(), miss.repeat(flat.shape[1]), minlength=len(weights)) - decay * len(truth) * weights
         a, b = p[pair - 1], p[pair]
         expected = np.array([[((1 - a) * (1 - b)).sum(), ((1 - a) * b).sum()], [(a * (1 - b)).sum(), (a * b).sum()]])
@@ -221,7 +217,7 @@ def toxic_spans(field: Field):
 
 
 def learn_field(labelled: DataFrame, text: str = "text", toxic: str = "toxic", key: str = "doc_id",
-                sample: int = 1500) -> Field:
+                sample: int = 500) -> Field:
     """Fit on at most ``sample`` toxic and twice as many clean texts, chosen by a hash of their key."""
     rows = [labelled.where(F.col(toxic).cast("int") == k).select(F.col(text).alias("text"), F.lit(bool(k)).alias("toxic"))
             .where("text is not null").orderBy(F.xxhash64(key), key).limit(n)

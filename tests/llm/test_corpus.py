@@ -1,10 +1,12 @@
 """Near duplicates, boilerplate lines, benchmark passages, URLs, archives and the pipeline."""
 
 import gzip
+import os
 import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pedalytics.llm import archives, decontamination, jaccard_join, site_lines, url_filter
@@ -94,6 +96,19 @@ def test_headers_and_footers_of_few_pages_are_boilerplate(rows, prose):
     assert [out[k] for k in range(400)] == own
 
 
+@pytest.mark.parametrize("own_words", [15, 40, 300])
+def test_long_menus_go_whatever_else_a_page_holds(spark, rows, prose, own_words):
+    pages, own = [], {}
+    for site in range(12):
+        menu = prose(100, 5000 + site).replace("\n", " ")
+        for k in range(60):
+            own[100 * site + k] = prose(own_words, 100 * site + k)
+            pages.append((100 * site + k, f"{menu}\n{own[100 * site + k]}"))
+    docs = rows(pages).withColumn("source", (F.col("doc_id") / 100).cast("int").cast("string"))
+    out = {r.doc_id: r.text for r in site_lines.without_boilerplate(docs).collect()}
+    assert out == own
+
+
 def test_tiles_find_moved_parts():
     item = np.arange(20, dtype=np.uint64)
     text = np.concatenate([np.arange(12, 20), [99, 98], np.arange(0, 12), np.arange(12, 17)]).astype(np.uint64)
@@ -132,6 +147,18 @@ def test_url_rules_and_models(spark):
         ("sub.bad.org", "/win/a", "bad.org/win", "block")]
 
 
+def test_archives_of_one_name_keep_apart(spark, out_root):
+    paths = []
+    for k in (1, 2):
+        os.mkdir(f"{out_root}/{k}")
+        paths.append(f"{out_root}/{k}/crawl.arc")
+        with open(paths[-1], "wb") as file:
+            file.write(b"filedesc://f 0.0.0.0 2001 text/plain 9\n1 0 test\n\n" + f"http://a/{k} 1.2.3.4 2001 text/html 2\nx{k}\n".encode())
+    warcs = archives.convert(spark, spark.createDataFrame([(p,) for p in paths], "path string"), f"{out_root}/warc")
+    found = archives.read_records(warcs).collect()
+    assert sorted((r.url, bytes(r.payload)) for r in found) == [("http://a/1", b"x1"), ("http://a/2", b"x2")] and len({r.id for r in found}) == 2
+
+
 def test_archives_of_both_versions(spark, out_root):
     big, head = b"y" * 1500, b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n"
     records = [("http://a/1", "20010203040506", head + big), ("http://a/2", "20020203040506", head + big),
@@ -155,14 +182,17 @@ def test_archives_of_both_versions(spark, out_root):
 def test_pipeline_on_odd_rows(spark, rows, prose, out_root):
     passage = prose(25, 500)
     same = prose(120, 1)
-    docs = rows([(k, prose(120, k)) for k in range(1, 31)] + [(40, same), (41, same.replace("time", "hour")), (42, None), (43, ""),
+    docs = rows([(k, prose(120, k)) for k in [*range(1, 31), 2]] + [(40, same), (41, same.replace("time", "hour")), (42, None), (43, ""),
                 (44, prose(100, 44) + " " + passage), (None, prose(90, 45)), (46, "%%% " * 90)])
     spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{out_root}/benchmark.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs_after = stage(spark, docs, out_root)
         assert docs_after.columns == docs.columns, name
+        assert stage(spark, docs.limit(0), out_root).count() == 0, name
         docs = docs_after
-    kept = {r.doc_id for r in docs.collect()}
+    ids = [r.doc_id for r in docs.collect()]
+    kept = set(ids)
+    assert ids.count(2) == 1
     assert kept >= set(range(1, 31)) and not kept & {40, 42, 43, 44, 46}
     tokens = corpus_pipeline.tokens(spark, docs, out_root).collect()
     assert all(len(r.ids) == 4 * r.n_tokens for r in tokens)

@@ -55,7 +55,7 @@ def test_token_files_round_trip(spark, rows, prose, out_root):
     with open(f"{FOLDER}/word_bpe_49k.json", encoding="utf-8") as file:
         spec = file.read()
     library = Tokenizer.from_str(spec)
-    texts = {k: t for k, t in enumerate([prose(300, 5), "", None, *odd_texts(60, 2), "ab,", "Don't; a--b"], 10)}
+    texts = {k: t for k, t in enumerate([prose(300, 5), "", None, *odd_texts(60, 2), "ab,", "Don't; a--b", "GİBİ. İ! İK, iİ"], 10)}
     docs = rows([(k, t) for k, t in reversed(texts.items())] + [(None, "last words")])
     files = token_frames.write_tokens(docs, f"{out_root}/tokens", spec, end_id=1)
     found = {r.key: r for r in token_frames.read_tokens(spark, files).collect()}
