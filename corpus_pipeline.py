@@ -5,7 +5,8 @@ kept; its result is stored as Parquet before the next begins. All stages but the
 last return the columns of ``documents``.
 
 Results for odd rows: rows without an id pass the stages that look for partners;
-rows that share an id share its fate there. Null texts count as empty.
+rows that share an id share its fate there, and of equal rows one stays. Null texts
+count as empty.
 """
 
 from __future__ import annotations
@@ -39,10 +40,12 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near duplicates."""
+    """Keep one document, that with the smallest id, of each group of near duplicates, and one of equal rows."""
     groups = jaccard_join.near_groups(docs, width=5, percent=80)
-    kept = F.max(F.col("key") == F.col("component"))
-    return _without(docs, groups.groupBy("key").agg(kept.alias("kept")).where("not kept").select("key"))
+    found = stored(groups.where("key is not null").groupBy("key").agg(
+        F.max(F.col("key") == F.col("component")).alias("kept"), F.count("*").alias("n")).where("not kept or n > 1"), "repeated")
+    again = found.where("kept").select(F.col("key").alias("doc_id"))
+    return _without(docs, found.select("key")).unionByName(docs.join(again, "doc_id", "left_semi").distinct())
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
