@@ -26,11 +26,10 @@ from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import sentencepiece
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalytics.llm.texts import slices
@@ -38,9 +37,6 @@ from pedalytics.llm.texts import slices
 #: Text aligned at once inside a task; a longer text still goes through whole.
 ALIGNED_BYTES = 1 << 19
 
-#: Links weighed at once inside a task.
-LINKS = 200_000
-
 #: Splits a text into the pieces that a byte-level vocabulary encodes separately.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -210,57 +206,37 @@ def aligner(spec: str, model: bytes) -> Aligner:
     return Aligner(spec, model)
 
 
-LINK = pa.struct([("a", pa.int32()), ("b", pa.int32())])
-
-
 def align_tokens(documents: DataFrame, spec: str, model: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Align every text's tokens by a tokenizer's JSON (a) with those by a sentencepiece model (b).
 
-    Per document: key, n_a, n_b, groups (as ``a1,a2|b1;a3|b2``, ids in order) and links, the ids of
-    each pair of tokens that end together."""
+    Per document: key, n_a, n_b, groups (as ``a1,a2|b1;a3|b2``, ids in order) and links, one number
+    a * 2^32 + b for the ids of each pair of tokens that end together."""
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = aligner(spec, model)
         for batch in batches:
             for part in slices(batch, "text", ALIGNED_BYTES):
                 found = own.align([t or "" for t in part.column("text").to_pylist()])
-                pairs = pa.StructArray.from_arrays([pa.array(found[k], pa.int32()) for k in "ab"], fields=list(LINK))
+                pairs = pa.array((found["a"] << 32) | found["b"])
                 starts = pa.array(np.r_[0, np.cumsum(found["n_links"])], pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("key"), pa.array(found["n_a"]), pa.array(found["n_b"]), pa.array(found["groups"], pa.string()),
                      pa.ListArray.from_arrays(starts, pairs)], ["key", "n_a", "n_b", "groups", "links"])
 
     return documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInArrow(
-        align, "key long, n_a long, n_b long, groups string, links array<struct<a: int, b: int>>")
+        align, "key long, n_a long, n_b long, groups string, links array<long>")
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
-    """How many links join each pair of ids (a, b), over all documents."""
-    return aligned.select(F.explode("links").alias("x")).groupBy("x.a", "x.b").agg(F.count("*").alias("n"))
-
-
-def link_strength(counts: pd.DataFrame):
-    """A column function on links: how many of them have their b's highest count, and the sum of
-    their counts. ``counts`` are those of :func:`pair_counts`."""
-    code = (counts.a.to_numpy(np.int64) << 32) | counts.b.to_numpy(np.int64)
-    order = np.argsort(code)
-    code, n, b = code[order], counts.n.to_numpy(np.int64)[order], counts.b.to_numpy(np.int64)[order]
-    highest = np.zeros(int(b.max(initial=0)) + 1, np.int64)
-    np.maximum.at(highest, b, n)
-    best = n == highest[b]
-
-    def weigh(links: pa.Array) -> list[np.ndarray]:
-        pairs = links.flatten()
-        a, b = (pairs.field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in (0, 1))
-        at = np.searchsorted(code, (a << 32) | b)
-        ends = np.r_[0, np.cumsum(links.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]
-        return [np.diff(np.r_[0, np.cumsum(v[at])][ends]) for v in (best, n)]
-
-    @F.arrow_udf("n_best long, count_sum long")
-    def strength(links: pa.Array) -> pa.Array:
-        group = np.cumsum(links.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)) // LINKS
-        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(links)]
-        parts = [weigh(links.slice(lo, hi - lo)) for lo, hi in pairwise(cuts)]
-        return pa.StructArray.from_arrays([pa.array(np.concatenate(p)) for p in zip(*parts, strict=True)], ["n_best", "count_sum"])
-
-    return strength
+    """(link, n, is_best): how many links join each pair of ids over all documents, and whether no other
+    pair with the same b has more. The table has at most :func:`most_pairs` rows."""
+    counts = aligned.select(F.explode("links").alias("link")).groupBy("link").agg(F.count("*").alias("n"))
+    same_b = Window.partitionBy(F.col("link").bitwiseAND(F.lit(0xFFFFFFFF)))
+    return counts.select("link", "n", (F.col("n") == F.max("n").over(same_b)).alias("is_best"))
+
+
+def link_strength(aligned: DataFrame, row: str) -> DataFrame:
+    """Per ``row`` of stored alignments: n_best, its links that are their b's best, and count_sum, the sum
+    of its links' counts. Rows without links are left out."""
+    return (aligned.select(row, F.explode("links").alias("link")).join(F.broadcast(pair_counts(aligned)), "link")
+            .groupBy(row).agg(F.count_if("is_best").alias("n_best"), F.sum("n").alias("count_sum")))

@@ -125,9 +125,10 @@ def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = No
         model = file.read()
     aligned = alignment.align_tokens(table(spark, folder, "documents"), spec, model)
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    kept = stored(aligned.select("key", "n_a", "n_b", "links", digest.alias("groups_sha256")), "alignment")
-    strength = alignment.link_strength(alignment.pair_counts(kept).toPandas())
-    n = F.size("links").cast("long")
-    return kept.select(F.col("key").alias("doc_id"), "n_a", "n_b", n.alias("n_groups"), n.alias("n_links"),
-                       strength("links").alias("s"), "groups_sha256").select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", "s.n_best", "s.count_sum", "groups_sha256")
+    kept = stored(aligned.select(F.monotonically_increasing_id().alias("row"), "key", "n_a", "n_b", "links",
+                                 digest.alias("groups_sha256")), "alignment")
+    n, strength = F.size("links").cast("long"), alignment.link_strength(kept, "row")
+    none = F.lit(0).cast("long")
+    return kept.select("row", "key", "n_a", "n_b", n.alias("n_links"), "groups_sha256").join(strength, "row", "left").select(
+        F.col("key").alias("doc_id"), "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links",
+        F.coalesce("n_best", none).alias("n_best"), F.coalesce("count_sum", none).alias("count_sum"), "groups_sha256")
