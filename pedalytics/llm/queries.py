@@ -52,7 +52,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document by the plain counts and by its distance from its language."""
     judged, rules = quality_rules.apply_rules(table(spark, folder, "documents").select("doc_id", "text", "lang"))
-    return judged.select("doc_id", rules.alias("rules")).select("doc_id", "rules.*")
+    verdict = [*quality_rules.COUNTS, "base_failed", "kept", "class_distance", "word_distance"]
+    return judged.select("doc_id", rules.alias("rules")).select("doc_id", *(f"rules.{c}" for c in verdict))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

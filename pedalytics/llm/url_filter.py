@@ -80,14 +80,14 @@ def character_models(urls: DataFrame, weight: float = 4.0) -> DataFrame:
 
 def judge_urls(pages: DataFrame, allow: Sequence[str], block: Sequence[str], key: str = "page_id",
                url: str = "url") -> DataFrame:
-    """Per row of ``pages``: key, host, path, rule, score and verdict (allow or block)."""
+    """Per row of ``pages``: key, host, path, rule, verdict (allow or block) and score."""
     address = F.col("url")
     judged = pages.select(F.col(key).alias("key"), F.col(url).alias("url")).select(
         "key", "url", host_of(address).alias("host"), path_of(address).alias("path"))
     judged = judged.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), [*allow, *block]))
     known = F.when(F.col("rule").isin(*allow), "allow").when(F.col("rule").isin(*block), "block")
     # Each distinct URL is scored once, however often it occurs.
-    distinct = judged.where("host <> ''").groupBy("url").agg(F.first("rule").alias("rule")).select(
+    distinct = judged.where("url is not null").groupBy("url").agg(F.first("rule").alias("rule")).select(
         "url", F.coalesce((known == "allow").cast("int"), F.lit(0)).alias("accepted"),
         F.coalesce((known == "block").cast("int"), F.lit(0)).alias("rejected"))
     model = stored(character_models(distinct), "url_model")
@@ -98,4 +98,4 @@ def judge_urls(pages: DataFrame, allow: Sequence[str], block: Sequence[str], key
     threshold = float("-inf") if edge.low is None or edge.high is None else (edge.low + edge.high) / 2
     learned = F.when(F.col("score") >= threshold, "allow").otherwise("block")
     return (judged.join(scores.select("url", "score"), "url", "left")
-            .select("key", "host", "path", "rule", "score", F.coalesce(known, learned).alias("verdict")))
+            .select("key", "host", "path", "rule", F.coalesce(known, learned).alias("verdict"), "score"))

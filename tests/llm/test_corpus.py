@@ -142,7 +142,9 @@ def test_url_rules_and_models(spark):
     pages = spark.createDataFrame(list(enumerate(urls + odd)), "page_id long, url string")
     found = {r.key: r for r in url_filter.judge_urls(pages, ["org/"], ["biz/", "bad.org/win"]).collect()}
     got = [(r.host, r.path, r.rule, r.verdict) for r in (found[k] for k in range(120, 127))]
-    assert got == [("", "", None, "block")] * 3 + [
+    # A text that is no address is still scored; without a text there is nothing to score.
+    assert found[122].score is not None and found[120].score is None
+    assert got == [("", "", None, "block")] * 2 + [("", "", None, got[2][3])] + [
         ("a.org", "", None, got[3][3]), ("net", "/tidy/page", None, "allow"), ("net", "/win-cash/9", None, "block"),
         ("sub.bad.org", "/win/a", "bad.org/win", "block")]
 
