@@ -39,10 +39,10 @@ class Vocabulary:
         self.ranks = {t: k for k, t in enumerate(self.tokens)}
         self.longest = max(map(len, self.tokens), default=1)
         #: Whether a token (the key's remainder) may come right after another (the key's quotient).
-        self.follows: dict[int, bool] = Cache(self._follows, 200_000)
+        self.follows: dict[int, bool] = Cache(self._follows, 300_000)
         self.whole: dict[int, bool] = Cache(lambda t: self.merge(self.tokens[t]) == [t])
         self.edges: dict[int, tuple[list[int], list[int]]] = Cache(self._edges)
-        self.beginnings: dict[bytes, int] = Cache(self._ends, 80_000)
+        self.beginnings: dict[bytes, int] = Cache(self._ends, 100_000)
 
     def merge(self, data: bytes, until: int = 1) -> list[int]:
         """Encode by joining the neighbours of lowest rank until none join (or ``until`` are left):
@@ -158,8 +158,8 @@ class Encoder:
 
     def __init__(self, tokens: Iterable[bytes], pieces: str = PIECES):
         self.vocabulary, self.pieces = Vocabulary(tokens), regex.compile(pieces)
-        self.known = Cache(self._piece, 40_000)
-        self.after_space = Cache(self._spaced, 150_000)
+        self.known = Cache(self._piece, 80_000)
+        self.after_space = Cache(self._spaced, 200_000)
 
     def _piece(self, piece: str) -> bytes:
         ids = self.vocabulary.encode_piece(piece.encode("utf-8", "replace"))

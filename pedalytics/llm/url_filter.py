@@ -12,8 +12,9 @@ Characters are mapped to an alphabet of :data:`LETTERS`, so the model has at mos
 broadcast whatever the number of URLs.
 
 Results for odd rows: a null URL, or one without ``://``, has an empty host and
-path, fits no rule and is blocked. If the rules accept or reject nothing, the
-other URLs are allowed.
+path and fits no rule. The models judge it like any other; a null or empty URL
+gives them nothing to score and is blocked. If the rules accept or reject nothing,
+all other URLs are allowed.
 """
 
 from __future__ import annotations
