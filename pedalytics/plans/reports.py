@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pedalytics.functions.measures import DEFAULT_INCOME_CUTS, Period
 from pedalytics.operators import (
-    addons, approx, baskets, bundles, clustering, customers, forecast, growth, inventory, journeys,
+    addons, approx, baskets, bundles, clustering, customers, demand, forecast, growth, inventory, journeys,
     marts, markets, products, quality, retention, returned_goods, summary, trends,
 )
 from pedalytics.plans.mart import stored_model
@@ -459,3 +459,8 @@ def paths_after_first_cycle(spark: SparkSession, tables_dir: str, max_steps: int
 def new_cycle_buyer_origin(spark: SparkSession, tables_dir: str, launch_year: int = 2020) -> DataFrame:
     """Whether buyers of newly launched cycles already owned one."""
     return journeys.new_cycle_buyer_origin(stored_model(spark, tables_dir), launch_year)
+
+
+def demand_forecast_by_product(spark: SparkSession, tables_dir: str, months: int = 6) -> DataFrame:
+    """Next month's expected units of every product in every territory, tested on the months before it."""
+    return demand.demand_forecast_by_product(stored_model(spark, tables_dir), months)
