@@ -15,20 +15,20 @@ from __future__ import annotations
 
 import base64
 import struct
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
-from pedalytics.llm.texts import Cache, text_function
+from pedalytics.llm.texts import Cache, joined, text_function
 
 #: Splits a text into pieces that are encoded separately.
 PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
           r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-#: The last tokens of prefixes up to this many bytes are shared by all pieces that begin alike.
-SHARED = 7
 
 
 class Vocabulary:
@@ -37,12 +37,17 @@ class Vocabulary:
     def __init__(self, tokens: Iterable[bytes]):
         self.tokens = list(tokens)
         self.ranks = {t: k for k, t in enumerate(self.tokens)}
-        self.longest = max(map(len, self.tokens), default=1)
+        self.sizes = list(map(len, self.tokens))
+        self.longest = max(self.sizes, default=1)
+        #: Finds the tokens that end at each byte of a text, whose bytes stand as characters 0 to 255.
+        self.finder = ahocorasick.Automaton()
+        for rank, token in enumerate(self.tokens):
+            self.finder.add_word(token.decode("latin-1"), rank)
+        self.finder.make_automaton()
         #: Whether a token (the key's remainder) may come right after another (the key's quotient).
         self.follows: dict[int, bool] = Cache(self._follows, 300_000)
         self.whole: dict[int, bool] = Cache(lambda t: self.merge(self.tokens[t]) == [t])
         self.edges: dict[int, tuple[list[int], list[int]]] = Cache(self._edges)
-        self.beginnings: dict[bytes, int] = Cache(self._ends, 100_000)
 
     def merge(self, data: bytes, until: int = 1) -> list[int]:
         """Encode by joining the neighbours of lowest rank until none join (or ``until`` are left):
@@ -85,11 +90,6 @@ class Vocabulary:
             else:
                 j += 1
 
-    def _ends(self, data: bytes) -> int:
-        piece = PieceEncoding(self, data[:-1])
-        piece.data = data
-        return piece.last_token(len(data))
-
     def encode_piece(self, data: bytes) -> list[int]:
         token = self.ranks.get(data)
         return [token] if token is not None else PieceEncoding(self, data).ids()
@@ -102,29 +102,26 @@ class PieceEncoding:
         self.vocabulary, self.data, self.last = vocabulary, b"", []
         self.append(data)
 
-    def last_token(self, end: int) -> int:
-        """The token that ends the encoding of the first ``end`` bytes; shorter prefixes have theirs."""
-        v, data, last = self.vocabulary, self.data, self.last
-        ranks, follows, start, size = v.ranks, v.follows, end - v.longest, len(v.tokens)
-        if start <= 0:
-            token, start = ranks.get(data[:end]), 1
-            if token is not None and v.whole[token]:
-                return token
-        for k in range(start, end):
-            token = ranks.get(data[k:end])
-            if token is not None and follows[last[k - 1] * size + token]:
-                return token
-        raise ValueError(f"the vocabulary lacks the byte {data[end - 1]}")
+    def _grow(self) -> Iterator[None]:
+        """Store the last token of one more prefix at each step: of the tokens that end where it ends,
+        the one that may follow the last token of what is before it."""
+        v, last = self.vocabulary, self.last
+        sizes, follows, whole, n = v.sizes, v.follows, v.whole, len(v.tokens)
+        if len(last) == len(self.data):
+            return
+        for end, token in v.finder.iter(self.data.decode("latin-1"), max(0, len(last) + 1 - v.longest)):
+            if end == len(last):
+                before = end - sizes[token]
+                if follows[last[before] * n + token] if before >= 0 else whole[token]:
+                    last.append(token)
+                    yield
+        if len(last) < len(self.data):
+            raise ValueError(f"the vocabulary lacks the byte {self.data[len(last)]}")
 
     def append(self, more: bytes) -> None:
         self.data += more
-        self._grow(len(self.data))
-
-    def _grow(self, size: int) -> None:
-        last, data = self.last, self.data
-        while len(last) < size:
-            end = len(last) + 1
-            last.append(self.vocabulary.beginnings[data[:end]] if end <= SHARED else self.last_token(end))
+        for _ in self._grow():
+            pass
 
     def replace(self, start: int, end: int, new: bytes) -> int:
         """Put ``new`` in place of the bytes from ``start`` to ``end``; returns how many were encoded.
@@ -134,10 +131,11 @@ class PieceEncoding:
         old, shift = self.last, len(new) - (end - start)
         self.data = self.data[:start] + new + self.data[end:]
         self.last, same, k = old[:start], 0, start
-        while k < len(self.data) and same < self.vocabulary.longest:
-            self._grow(k + 1)
+        for _ in self._grow():
             same = same + 1 if k >= start + len(new) and self.last[k] == old[k - shift] else 0
             k += 1
+            if same == self.vocabulary.longest:
+                break
         self.last += old[k - shift:]
         return k - start
 
@@ -149,10 +147,6 @@ class PieceEncoding:
         return out[::-1]
 
 
-class LooseSpace(Exception):
-    """A space touches other white space or the text's edge, so it may not begin a piece."""
-
-
 class Encoder:
     """Encodes and decodes whole texts as little-endian 32-bit ids, remembering words seen before."""
 
@@ -160,6 +154,7 @@ class Encoder:
         self.vocabulary, self.pieces = Vocabulary(tokens), regex.compile(pieces)
         self.known = Cache(self._piece, 80_000)
         self.after_space = Cache(self._spaced, 200_000)
+        self.contents = pa.array(self.vocabulary.tokens, pa.binary())
 
     def _piece(self, piece: str) -> bytes:
         ids = self.vocabulary.encode_piece(piece.encode("utf-8", "replace"))
@@ -168,25 +163,38 @@ class Encoder:
     def _spaced(self, word: str) -> bytes:
         if word.isalpha():
             return self._piece(" " + word)
-        if not word or word[0].isspace() or word[-1].isspace():
-            raise LooseSpace
-        return self._pieces(" " + word)
+        first, *rest = self.pieces.findall(" " + word)
+        start = self.after_space[first[1:]] if first[1:].isalpha() else self.known[first]
+        return start + b"".join(map(self.known.__getitem__, rest))
 
-    def _pieces(self, text: str) -> bytes:
+    def encode(self, text: str) -> bytes:
         return b"".join(map(self.known.__getitem__, self.pieces.findall(text)))
 
-    def encode(self, text: str) -> bytes:
-        # A space between two other characters always begins a piece, so words are independent.
-        first, *rest = text.split(" ")
-        try:
-            if rest and (not first or first[-1].isspace()):
-                raise LooseSpace
-            return self._pieces(first) + b"".join(map(self.after_space.__getitem__, rest))
-        except LooseSpace:
-            return self._pieces(text)
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The ids of many texts, which look up each of their different words once.
+
+        A space between two other characters always begins a piece, so words after such spaces are
+        independent. Texts in which a space touches other white space or the text's edge go through whole."""
+        if not texts:
+            return []
+        split = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        starts, words = split.offsets.to_numpy(), split.values.dictionary_encode()
+        different, places = words.dictionary.to_pylist(), words.indices.to_numpy().copy()
+        loose = np.array([not w or w[0].isspace() or w[-1].isspace() for w in different])
+        ids = [b"" if x else self.after_space[w] for w, x in zip(different, loose.tolist(), strict=True)]
+        whole = np.add.reduceat(loose[places], starts[:-1]) > 0
+        firsts = [b"" if x else self.encode(different[k]) for k, x in zip(places[starts[:-1]].tolist(), whole.tolist(), strict=True)]
+        places[starts[:-1]] = len(ids) + np.arange(len(texts))
+        out = joined(pa.array(ids + firsts, pa.binary()), places, starts).to_pylist()
+        for k in np.flatnonzero(whole).tolist():
+            out[k] = self.encode(texts[k])
+        return out
+
+    def decode_all(self, ids: list[bytes]) -> pa.Array:
+        return joined(self.contents, np.frombuffer(b"".join(ids), "<u4"), np.cumsum([0, *(len(x) // 4 for x in ids)]))
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.vocabulary.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        return self.decode_all([ids])[0].as_py()
 
 
 def read_ranks(path: str) -> bytes:
@@ -208,7 +216,7 @@ def encode_column(ranks: bytes, pieces: str = PIECES):
     """A column function: text to its ids as little-endian 32-bit integers."""
     def start():
         own = encoder(ranks, pieces)
-        return lambda texts: pa.array(list(map(own.encode, texts)), pa.binary())
+        return lambda texts: pa.array(own.encode_all(texts), pa.binary())
 
     return text_function(start, "binary")
 
@@ -219,9 +227,9 @@ def round_trip_column(ranks: bytes, pieces: str = PIECES):
         own = encoder(ranks, pieces)
 
         def both(texts: list[str]) -> pa.Array:
-            ids = list(map(own.encode, texts))
+            ids = own.encode_all(texts)
             return pa.StructArray.from_arrays(
-                [pa.array(ids, pa.binary()), pa.array(map(own.decode, ids), pa.binary())], ["ids", "decoded"])
+                [pa.array(ids, pa.binary()), own.decode_all(ids)], ["ids", "decoded"])
 
         return both
 

@@ -82,6 +82,16 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
+def joined(values: pa.Array, places: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """A binary array whose row k joins the binary ``values`` at ``places[starts[k]:starts[k + 1]]``."""
+    taken = values.take(pa.array(places))
+    ends = np.cumsum(np.r_[0, pc.binary_length(taken).to_numpy(zero_copy_only=False)])
+    if ends[-1] >= 1 << 31:
+        raise ValueError("the joined values exceed 2 GB; use smaller slices")
+    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, [
+        None, pa.py_buffer(ends[starts].astype("<i4").tobytes()), taken.buffers()[2] or pa.py_buffer(b"")])
+
+
 def text_function(start: Callable[[], Callable[[list[str]], pa.Array]], kind):
     """A column function on texts. Each task calls ``start`` once and then what it returns on
     slices of its texts, null texts as empty ones; the values are of the Spark type ``kind``."""

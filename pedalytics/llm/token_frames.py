@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyarrow import fs
@@ -27,11 +28,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pedalytics.llm.texts import Cache, slices
+from pedalytics.llm.texts import Cache, joined, slices
 
 SKIPPABLE, SEEK_TABLE, SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
 
+#: Bytes of text encoded together; more of them share more words.
+ENCODED_AT_ONCE = 4 << 20
+
 
 def storage(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI, as seen from any machine, and the path in it."""
@@ -127,13 +131,18 @@ class WordEncoder:
                     self.known[word.encode()] = content[start:end]
                     start = end
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        words = [t.encode().split() for t in texts]  # bytes are split at ASCII white space only
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text; a slice's different words are looked up once."""
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        different = words.dictionary.cast(pa.binary()).to_pylist()
         known, older = self.known, self.known.older
-        new = set().union(*words).difference(known).difference(older)
-        stems = {parts[1] if (parts := LETTERS_THEN_MARKS.fullmatch(w)) else w for w in map(bytes.decode, new)}
+        new = [w.decode() for w in different if w not in known and w not in older]
+        stems = {parts[1] if (parts := LETTERS_THEN_MARKS.fullmatch(w)) else w for w in new}
         self._learn([w for w in stems if w.isalpha() and w.encode() not in known])
-        return [b"".join(map(known.__getitem__, ws)) for ws in words]
+        ids = pa.array(map(known.__getitem__, different), pa.binary())
+        starts = np.cumsum(np.r_[0, pc.list_value_length(split).to_numpy(zero_copy_only=False)])
+        return joined(ids, words.indices.to_numpy(), starts)
 
 
 @lru_cache(2)
@@ -156,12 +165,12 @@ def write_tokens(documents: DataFrame, folder: str, spec: str, end_id: int, key:
         final, own = f"{base}/tokens-{number:06d}.zst", f"{base}/_{number:06d}-{task.taskAttemptId()}"
         encode = word_encoder(spec).encode
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", ENCODED_AT_ONCE):
                 if out is None:
                     store.create_dir(base)
                     file = store.open_output_stream(own, compression=None)
                     out = FrameWriter(file)
-                for k, ids in zip(part.column("key").to_pylist(), encode(part.column("text").to_pylist()), strict=True):
+                for k, ids in zip(part.column("key").to_pylist(), encode(part.column("text")).to_pylist(), strict=True):
                     out.add(k, ids + end)
                     tokens += len(ids) // 4 + 1
         if out is not None:

@@ -30,10 +30,18 @@ def test_encoding_equals_the_library(ranks):
     pairs = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
     library = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=pairs, special_tokens={})
     own = prefix_bpe.encoder(ranks)
-    for text in odd_texts(3000, 1):
-        ids = own.encode(text)
+    texts = [*odd_texts(3000, 1), "", " ", " a", "a ", "a b", "a  b", "a, b\n c"]
+    together = own.encode_all(texts)
+    for text, ids in zip(texts, together, strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text)
-        assert own.decode(ids) == text.encode()
+        assert own.encode(text) == ids and own.decode(ids) == text.encode()
+    assert own.decode_all(together).to_pylist() == [t.encode() for t in texts]
+    assert own.encode_all([]) == [] and len(own.decode_all([])) == 0
+
+
+def test_a_missing_byte_is_reported():
+    with pytest.raises(ValueError, match="lacks the byte 99"):
+        prefix_bpe.PieceEncoding(prefix_bpe.Vocabulary([b"a", b"b", b"ab"]), b"abcab")
 
 
 def test_appends_and_edits_equal_a_new_encoding(ranks):
