@@ -24,7 +24,7 @@ from pedalytics.operators import approx, dimensions, marts, products, quality, r
 from pedalytics.plans.mart import stored_model
 from pedalytics.sources import lookup_files
 from pedalytics.sources.sinks import materialize_table, register_view, write_bucketed
-from pedalytics.sources.tables import DATABASE, ORDER_LINES, SCHEMAS, load_model
+from pedalytics.sources.tables import DATABASE, ORDER_LINES, SCHEMAS, brought_together, load_model
 from pedalytics.sources.workspace import table_path
 
 ORDER_LINE_COLUMNS = [f.name for f in ORDER_LINES.fields]
@@ -43,8 +43,7 @@ def clean_order_lines(order_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     others = [c for c in ORDER_LINE_COLUMNS if c not in ("order_number", "order_line_item",
                                                         "loaded_at")]
     earliest = F.min(F.struct("loaded_at", *others)).alias("_r")
-    clean = (order_lines.where(has_qty)
-             .repartition("order_number", "order_line_item")
+    clean = (brought_together(order_lines, "order_number", "order_line_item").where(has_qty)
              .groupBy("order_number", "order_line_item").agg(earliest)
              .select("order_number", "_r.order_date", "_r.stock_date", "order_line_item",
                      "_r.product_key", "_r.customer_key", "_r.territory_key",
