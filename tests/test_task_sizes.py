@@ -7,6 +7,7 @@ import pytest
 
 from pedalytics.plans import mart
 from pedalytics.sources import tables
+from pedalytics.sources.sinks import materialize_table
 from pedalytics.sources.tables import SCHEMAS, load_model
 from tests.frames import plan_text
 
@@ -34,3 +35,9 @@ def test_sales_are_cleaned_in_as_many_tasks_as_the_rows_need(model):
     clean = mart._clean(model, "sales")
     assert "hashpartitioning(order_number, order_line_item, 68)" in plan(clean)
     assert clean.count() == 60
+
+
+def test_sales_are_stored_without_a_second_shuffle(model, out_root):
+    clean = mart._clean(model, "sales")
+    stored = materialize_table(clean, f"{out_root}/sales", ["order_year"], ["order_date"], gather=False)
+    assert stored.count() == 60 and len(stored.inputFiles()) > 10  # each task's own
