@@ -41,3 +41,9 @@ def test_sales_are_stored_without_a_second_shuffle(model, out_root):
     clean = mart._clean(model, "sales")
     stored = materialize_table(clean, f"{out_root}/sales", ["order_year"], ["order_date"], gather=False)
     assert stored.count() == 60 and len(stored.inputFiles()) > 10  # each task's own
+
+
+def test_customers_are_shuffled_once_to_as_many_tasks_as_the_rows_need(model):
+    latest = mart._clean(model, "customers")
+    assert "hashpartitioning(customer_key, 68)" in plan(latest)
+    assert latest.count() == 60
