@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from pedalytics.operators import bundles
 from pedalytics.plans import mart
 from pedalytics.sources import tables
 from pedalytics.sources.sinks import materialize_table
@@ -47,3 +48,7 @@ def test_customers_are_shuffled_once_to_as_many_tasks_as_the_rows_need(model):
     latest = mart._clean(model, "customers")
     assert "hashpartitioning(customer_key, 68)" in plan(latest)
     assert latest.count() == 60
+
+
+def test_baskets_are_gathered_in_as_many_tasks_as_the_rows_need(model):
+    assert "hashpartitioning(order_number, 68)" in plan(bundles.product_bundle_pairs(model))
