@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalytics.sources.tables import SalesModel
+from pedalytics.sources.tables import SalesModel, brought_together
 
 #: Customers that a customer's own buying rate counts as, against what others like them did.
 OWN_RATE_WEIGHT = 20
@@ -51,26 +51,31 @@ def paths_after_first_cycle(m: SalesModel, max_steps: int = 3, min_pct: int = 5)
     """Subcategories that at least ``min_pct`` percent of cycle buyers buy in this order after the day
     of their first cycle, with the median days until the path is complete.
 
-    Paths grow step by step. Only frequent ones go on, since no longer path has more followers, and
-    of each customer's ways along a path only the earliest end is kept."""
+    Each customer's purchases are brought together once. Paths then grow step by step within a
+    customer, to the earliest day on which each subcategory can follow. Only frequent paths go on,
+    since no longer path has more followers."""
     kinds = m.catalogue.where("subcategory_key is not null").select("product_key", "subcategory_key")
-    bought = (m.sales.where("customer_key is not null and order_date is not null").join(kinds, "product_key")
-              .groupBy("customer_key", "subcategory_key", "order_date").agg(F.lit(1).alias("n")))
-    owners = bought.where(m.is_primary()).groupBy("customer_key").agg(F.min("order_date").alias("start"))
-    later = bought.join(owners, "customer_key").where("order_date > start").select(
-        "customer_key", "subcategory_key", F.datediff("order_date", "start").alias("day"))
+    bought = (brought_together(m.sales, "customer_key").where("customer_key is not null and order_date is not null")
+              .join(kinds, "product_key").groupBy("customer_key", "subcategory_key")
+              .agg(F.collect_set("order_date").alias("days")))
+    first = F.min(F.when(m.is_primary(), F.array_min("days"))).alias("start")
+    owners = (bought.groupBy("customer_key").agg(first, F.collect_list(F.struct("subcategory_key", "days")).alias("bought"))
+              .where("start is not null"))
     total = owners.agg(F.count(F.lit(1))).scalar()
-    ends = owners.select("customer_key", F.lit("").alias("path"), F.lit(0).alias("reached"))
+    ends = owners.select("start", "bought", F.lit("").alias("path"), F.col("start").alias("reached"))
     found = None
     for _ in range(max_steps):
-        step = F.concat_ws(">", F.nullif("path", F.lit("")), F.col("subcategory_key").cast("string"))
-        reached = (ends.join(later, "customer_key").where("day > reached")
-                   .groupBy("customer_key", step.alias("path")).agg(F.min("day").alias("reached")))
-        frequent = (reached.groupBy("path").agg(F.count(F.lit(1)).alias("customers"),
-                                                F.median("reached").cast("double").alias("median_days"))
+        step = F.concat_ws(">", F.nullif("path", F.lit("")), F.col("next.subcategory_key").cast("string"))
+        later = F.filter("next.days", lambda day: day > F.col("reached"))
+        reached = (ends.select("*", F.explode("bought").alias("next"))
+                   .select("start", "bought", step.alias("path"), F.array_min(later).alias("reached"))
+                   .where("reached is not null"))
+        frequent = (reached.groupBy("path").agg(
+                        F.count(F.lit(1)).alias("customers"),
+                        F.median(F.datediff("reached", "start")).cast("double").alias("median_days"))
                     .where(F.col("customers") * 100 >= total * min_pct))
         found = frequent if found is None else found.unionByName(frequent)
-        ends = reached.join(frequent.select("path"), "path", "left_semi")
+        ends = reached.join(F.broadcast(frequent.select("path")), "path", "left_semi")
     return found
 
 

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from pedalytics.operators import bundles
+from pedalytics.operators import bundles, journeys
 from pedalytics.plans import mart
 from pedalytics.sources import tables
 from pedalytics.sources.sinks import materialize_table
@@ -52,3 +52,9 @@ def test_customers_are_shuffled_once_to_as_many_tasks_as_the_rows_need(model):
 
 def test_baskets_are_gathered_in_as_many_tasks_as_the_rows_need(model):
     assert "hashpartitioning(order_number, 68)" in plan(bundles.product_bundle_pairs(model))
+
+
+def test_paths_bring_a_customers_lines_together_once(model):
+    found = journeys.paths_after_first_cycle(model)
+    assert "hashpartitioning(customer_key, 68)" in plan(found)
+    assert [tuple(r) for r in found.collect()] == [("30", 30, 3.0)]
