@@ -12,7 +12,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalytics.sources.tables import SalesModel
+from pedalytics.sources.tables import SalesModel, brought_together
+
+# A column with more different values than this is not counted before its values are shuffled.
+MANY_VALUES = 50_000
 
 
 def key_frequency(df: DataFrame, key: str) -> DataFrame:
@@ -187,10 +190,25 @@ def feed_lateness_profile(m: SalesModel) -> DataFrame:
 
 def column_profile(df: DataFrame, name: str) -> DataFrame:
     """One row per column of ``df``: rows, NULL rows, distinct values and the rows of the most frequent
-    value. Values of all columns are counted in one pass."""
-    values = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                                 for c in df.columns))).alias("x")
-    counted = df.select(values).groupBy("x.column_name", "x.value").agg(F.count(F.lit(1)).alias("n"))
+    value.
+
+    Columns with few values are counted before the shuffle. For those with many, such a count would
+    keep most of the table in memory, so their values are shuffled first, to as many tasks as they need."""
+    sizes = df.agg(*(F.approx_count_distinct(c).alias(c) for c in df.columns)).first()
+    many = [c for c in df.columns if sizes[c] > MANY_VALUES]
+
+    def values(columns: Sequence[str]) -> DataFrame:
+        pairs = (F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns)
+        return df.select(F.explode(F.array(*pairs)).alias("x")).select("x.*")
+
+    def occurrences(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+
+    few = [c for c in df.columns if c not in many]
+    parts = [occurrences(values(few))] if few else []
+    if many:
+        parts.append(occurrences(brought_together(values(many), "column_name", "value")))
+    counted = reduce(DataFrame.unionByName, parts)
     known = F.col("value").isNotNull()
     found = counted.groupBy("column_name").agg(
         F.sum("n").alias("total_rows"), F.sum(F.when(~known, F.col("n"))).alias("null_rows"),

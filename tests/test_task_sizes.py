@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from pedalytics.operators import bundles, journeys
+from pedalytics.operators import bundles, journeys, quality
 from pedalytics.plans import mart
 from pedalytics.sources import tables
 from pedalytics.sources.sinks import materialize_table
@@ -58,3 +58,12 @@ def test_paths_bring_a_customers_lines_together_once(model):
     found = journeys.paths_after_first_cycle(model)
     assert "hashpartitioning(customer_key, 68)" in plan(found)
     assert [tuple(r) for r in found.collect()] == [("30", 30, 3.0)]
+
+
+def test_columns_of_many_values_are_counted_in_as_many_tasks_as_they_need(model, monkeypatch):
+    monkeypatch.setattr(quality, "MANY_VALUES", 40)
+    found = quality.column_profile(model.raw("order_lines"), "order_lines")
+    assert "hashpartitioning(column_name, value, 68)" in plan(found)  # order_number alone has so many
+    profile = {r.column_name: tuple(r)[2:] for r in found.collect()}
+    assert profile["order_number"] == (60, 0, 60, 1) and profile["customer_key"] == (60, 0, 30, 2)
+    assert profile["order_quantity"] == (60, 0, 1, 60) and len(profile) == 9
