@@ -60,3 +60,14 @@ def test_stream_kpis_equal_batch_totals(spark):
                      F.sum(F.col("order_quantity") * F.col("product_price"))
                      .cast("decimal(38,4)").alias("revenue")))
     assert normalise(out.collect()) == normalise(expected.collect())
+
+
+def test_seen_lines_are_kept_on_disk_and_the_session_stays_as_it_was(spark):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    m, before = load_model(spark, data_dir("odd")), spark.conf.get(provider, None)
+    root = tempfile.mkdtemp(prefix="stream-state-")
+    for _ in _land(m.raw("order_lines"), root, _bounds(m.raw("order_lines"), 1)):
+        run_monthly_kpis(spark, os.path.join(root, "landing"), m, os.path.join(root, "kpis"), os.path.join(root, "ck"))
+    with open(os.path.join(root, "ck", "monthly_kpis", "offsets", "0")) as progress:
+        assert "RocksDBStateStoreProvider" in progress.read()
+    assert spark.conf.get(provider, None) == before
